@@ -83,21 +83,24 @@ def ranked_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "me
 
 
 def ordered_prefix(
-    df: DataFrame, order: str, sum_cols: Sequence[str], partitions: int | None = None
+    df: DataFrame, order: str | Sequence[str], sum_cols: Sequence[str], partitions: int | None = None
 ) -> DataFrame:
     """Global running sums of ``sum_cols`` along ``order`` (rows with equal ``order`` must be pre-grouped).
 
+    ``order`` is a column or a list of columns, compared lexicographically.
+
     Adds ``{c}_before`` (sum over strictly smaller order values) for each column.
     Balanced: range partitions are summed independently, then offset by the sums
     of the earlier partitions, a table with one row per partition.
     """
     n = _n_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, order).withColumn(_PID, F.spark_partition_id())
+    order_cols = [order] if isinstance(order, str) else list(order)
+    ranged = df.repartitionByRange(n, *order_cols).withColumn(_PID, F.spark_partition_id())
     part = Window.partitionBy(_PID)
     running = ranged.select(
         "*",
         *[
-            F.coalesce(F.sum(c).over(part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            F.coalesce(F.sum(c).over(part.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
                 f"_{c}_run"
             )
             for c in sum_cols

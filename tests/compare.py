@@ -9,6 +9,10 @@ import pandas as pd
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, np.ma.core.MaskedConstant):
+        return None
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
@@ -19,7 +23,7 @@ def _norm(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
