@@ -57,15 +57,18 @@ def any_positive(*labels: ColumnOrName) -> Column:
     return F.when(total > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def calibrate(score: ColumnOrName, w: float) -> Column:
+def calibrate(score: ColumnOrName, w: float | Column) -> Column:
     """Multiply the odds of a probability by ``w``: ``y / (y + (1 - y) / w)``.
 
     ``y = 0`` stays 0 and ``y = 1`` stays 1; the order of scores is kept.
+    ``w`` is a positive number or a column of them.
     """
-    if not w > 0:
-        raise ValueError(f"calibration weight must be positive, got {w}")
+    if not isinstance(w, Column):
+        if not w > 0:
+            raise ValueError(f"calibration weight must be positive, got {w}")
+        w = F.lit(float(w))
     y = _c(score).cast("double")
-    return F.when(y == 0, F.lit(0.0)).otherwise(y / (y + (F.lit(1.0) - y) / F.lit(float(w))))
+    return F.when(y == 0, F.lit(0.0)).otherwise(y / (y + (F.lit(1.0) - y) / w))
 
 
 def clip_probability(q: ColumnOrName, eps: float = 1e-15) -> Column:

@@ -252,18 +252,21 @@ def impute_median(
     cols = list(cols)
     if not cols:
         return df
-    medians: DataFrame | None = None
+    parts: list[DataFrame] = []
     if per and stat_cols:
         for key in per:
             kc = stat_cols[key]
             weighted = df.groupBy(key, *kc).agg(F.count(F.lit(1)).alias("_w"))
-            m = weighted.agg(*[F.percentile(F.col(c), 0.5, F.col("_w")).alias(f"_med_{c}") for c in kc])
-            medians = m if medians is None else medians.crossJoin(m)
+            parts.append(weighted.agg(*[F.percentile(F.col(c), 0.5, F.col("_w")).alias(c) for c in kc]))
     else:
-        medians = df.agg(*[F.percentile(F.col(c), 0.5).alias(f"_med_{c}") for c in cols])
-    # a single row: broadcasting it is always safe
-    out = df.crossJoin(F.broadcast(medians))
-    return out.select(
-        *[c for c in df.columns if c not in cols],
-        *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in cols],
-    ).select(*df.columns)
+        parts.append(df.agg(*[F.percentile(F.col(c), 0.5).alias(c) for c in cols]))
+    # each part is a single row of medians: collect them as scalars in one job
+    flat = None
+    for part in parts:
+        pairs = F.explode(F.map_from_arrays(F.array(*[F.lit(c) for c in part.columns]),
+                                            F.array(*[F.col(c).cast("double") for c in part.columns])))
+        rows = part.select(pairs.alias("name", "median"))
+        flat = rows if flat is None else flat.unionByName(rows)
+    medians = {r["name"]: r["median"] for r in flat.collect()}
+    fills = {c: F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double")) for c in cols if medians.get(c) is not None}
+    return df.withColumns(fills) if fills else df
