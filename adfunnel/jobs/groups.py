@@ -11,6 +11,7 @@ from adfunnel.operators.groups import (
     feature_names,
     group_features,
     group_statistics,
+    pair_features,
     pair_median_method,
     relative_names,
     stat_names,
@@ -48,9 +49,8 @@ def group_shape(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _pairs_features(df: DataFrame, pairs, scope=()) -> DataFrame:
-    for key, value in pairs:
-        df = group_features(df, key, value, scope=scope, median=pair_median_method(value, _CONTINUOUS))
-    return df
+    medians = {v: pair_median_method(v, _CONTINUOUS) for _, v in pairs}
+    return pair_features(df, pairs, scope=scope, medians=medians)
 
 
 def group_features_by_shard(spark: SparkSession, base: str) -> DataFrame:

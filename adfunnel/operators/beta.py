@@ -190,17 +190,47 @@ class BetaEncoderModel:
         """
         stats = check_statistics(stats)
         keys = list(keys or self.keys)
+        fills = self.imputation_medians(df, keys, stats) if impute else {}
         out = df
         new_cols: list[str] = []
         for key in keys:
             out = self.attach(out, key)
             enc = self.encode_columns(key, stats)
-            out = out.withColumns(enc)
+            out = out.withColumns(
+                {c: F.coalesce(e, F.lit(fills[c])) if fills.get(c) is not None else e for c, e in enc.items()}
+            )
             new_cols += list(enc)
-        out = out.select(*df.columns, *new_cols)
-        if impute:
-            out = impute_median(out, new_cols, per=keys, stat_cols={k: [f"{k}_{s}" for s in stats] for k in keys})
-        return out
+        return out.select(*df.columns, *new_cols)
+
+    def imputation_medians(self, df: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> dict[str, float]:
+        """Per output column, the median of its defined values over the rows of ``df``.
+
+        Every statistic is a function of the category, so the row-weighted
+        median is taken over one row per category of ``df`` weighted by the
+        category's row count: a partial-aggregated count, a small lookup and a
+        weighted percentile, instead of a pass over the encoded wide rows.
+        """
+        parts: list[DataFrame] = []
+        for key in keys:
+            freq = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w"))
+            enc = self.attach(freq, key).withColumns(self.encode_columns(key, stats))
+            cols = [f"{key}_{s}" for s in stats]
+            parts.append(enc.agg(*[F.percentile(F.col(c), 0.5, F.col("_w")).alias(c) for c in cols]))
+        return collect_scalars(parts)
+
+
+def collect_scalars(parts: Sequence[DataFrame]) -> dict[str, float]:
+    """Collect several one-row frames of double columns as one {column: value} dict, in one job."""
+    flat = None
+    for part in parts:
+        pairs = F.explode(
+            F.map_from_arrays(
+                F.array(*[F.lit(c) for c in part.columns]), F.array(*[F.col(c).cast("double") for c in part.columns])
+            )
+        )
+        rows = part.select(pairs.alias("name", "value"))
+        flat = rows if flat is None else flat.unionByName(rows)
+    return {r["name"]: r["value"] for r in flat.collect()} if flat is not None else {}
 
 
 class BetaTargetEncoder:
@@ -252,21 +282,14 @@ def impute_median(
     cols = list(cols)
     if not cols:
         return df
-    parts: list[DataFrame] = []
     if per and stat_cols:
+        parts = []
         for key in per:
             kc = stat_cols[key]
             weighted = df.groupBy(key, *kc).agg(F.count(F.lit(1)).alias("_w"))
             parts.append(weighted.agg(*[F.percentile(F.col(c), 0.5, F.col("_w")).alias(c) for c in kc]))
     else:
-        parts.append(df.agg(*[F.percentile(F.col(c), 0.5).alias(c) for c in cols]))
-    # each part is a single row of medians: collect them as scalars in one job
-    flat = None
-    for part in parts:
-        pairs = F.explode(F.map_from_arrays(F.array(*[F.lit(c) for c in part.columns]),
-                                            F.array(*[F.col(c).cast("double") for c in part.columns])))
-        rows = part.select(pairs.alias("name", "median"))
-        flat = rows if flat is None else flat.unionByName(rows)
-    medians = {r["name"]: r["median"] for r in flat.collect()}
-    fills = {c: F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double")) for c in cols if medians.get(c) is not None}
+        parts = [df.agg(*[F.percentile(F.col(c), 0.5).alias(c) for c in cols])]
+    medians = collect_scalars(parts)
+    fills = {c: F.coalesce(F.col(c), F.lit(medians[c])) for c in cols if medians.get(c) is not None}
     return df.withColumns(fills) if fills else df

@@ -14,16 +14,17 @@ delivery file) and the row's value relative to it:
 
 Division follows IEEE rules (see :func:`adfunnel.functions.div`).
 
-The statistics are one ``groupBy(...).agg`` per pair (partial aggregation
-before the shuffle, so only statistic buffers move), joined back to the rows
-as a lookup.  A window would instead send each whole group of wide rows to one
-task.
+The statistics of all pairs come from one ``groupBy(...).agg`` over
+(pair, key, value) triples, with partial aggregation before the shuffle so only
+statistic buffers move; each pair is joined back to the rows as a lookup.  A
+window would instead send each whole group of wide rows to one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,13 +149,94 @@ def group_features(
     by default); rows whose group is absent from it get NULL statistics.  The
     statistics table is broadcast only when its measured size allows.
     """
-    groups = [*scope, key]
+    return pair_features(df, [(key, value)], scope, {value: median}, stats_from, max_broadcast_rows)
+
+
+def pair_statistics(
+    df: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    scope: Sequence[str] = (),
+    medians: dict[str, str] | None = None,
+) -> DataFrame:
+    """Statistics of several (key, value) pairs in one scan and one shuffle.
+
+    Each row emits one (pair, key, value) triple per pair; the triples are
+    partially aggregated per (scope, pair, key) before the shuffle.  Result:
+    scope columns, ``_pair`` (index into ``pairs``), ``_key`` (the key's value
+    as a long), rows, mean, median, std, max, min.  Pairs whose median method
+    is ``"ranked"`` get their exact median from :func:`ranked_median`, so a
+    continuous measure's hot group never builds one large value buffer.
+    """
+    medians = medians or {}
+    methods = [medians.get(v, "exact") for _, v in pairs]
+    bad = [m for m in methods if m not in MEDIAN_METHODS]
+    if bad:
+        raise ValueError(f"median must be one of {MEDIAN_METHODS}, got {bad}")
+    triples = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("_pair"), F.col(k).cast("long").alias("_key"), F.col(v).cast("double").alias("_x"))
+                for i, (k, v) in enumerate(pairs)
+            ]
+        )
+    )
+    long = df.select(*scope, triples.alias("_t")).select(*scope, "_t.*")
+    pair = F.col("_pair")
+    x = F.col("_x")
+
+    def only(method: str):
+        ids = [i for i, m in enumerate(methods) if m == method]
+        return F.when(pair.isin(*ids), x) if ids else F.lit(None).cast("double")
+
+    groups = [*scope, "_pair", "_key"]
+    stats = long.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(x).alias("mean"),
+        F.coalesce(F.median(only("exact")), F.percentile_approx(only("approx"), 0.5, 10000).cast("double")).alias(
+            "median"
+        ),
+        F.stddev_samp(x).alias("std"),
+        F.max(x).alias("max"),
+        F.min(x).alias("min"),
+    )
+    ranked_ids = [i for i, m in enumerate(methods) if m == "ranked"]
+    if ranked_ids:
+        med = ranked_median(long.where(pair.isin(*ranked_ids)), groups, "_x", out="_ranked")
+        stats = stats.join(med, on=groups, how="left").select(
+            *groups, "rows", "mean", F.coalesce("median", "_ranked").alias("median"), "std", "max", "min"
+        )
+    return stats
+
+
+def pair_features(
+    df: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    scope: Sequence[str] = (),
+    medians: dict[str, str] | None = None,
+    stats_from: DataFrame | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Append the thirteen group-relative columns of every (key, value) pair to every row of ``df``.
+
+    All pairs' statistics come from one aggregation (:func:`pair_statistics`),
+    persisted once; each pair is then joined back as a lookup on its key,
+    broadcast only when that pair's measured group count allows.
+    """
     base = df if stats_from is None else stats_from
-    stats = group_statistics(base.select(*groups, value), key, value, scope, median).drop("rows")
-    lookup = Lookup(stats, max_broadcast_rows)
-    joined = lookup.join(df, on=groups, how="left")
-    joined = joined.withColumns(relative_columns(key, value))
-    return joined.select(*df.columns, *feature_names(key, value))
+    needed = sorted({c for p in pairs for c in p} | set(scope))
+    stats = pair_statistics(base.select(*needed), pairs, scope, medians).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["_pair"]: r["count"] for r in stats.groupBy("_pair").count().collect()}
+    out = df
+    for i, (key, value) in enumerate(pairs):
+        n = stat_names(key, value)
+        table = stats.where(F.col("_pair") == i).select(
+            *scope,
+            F.col("_key").alias(key),
+            *[F.col(s).alias(n[s]) for s in STAT_SUFFIXES],
+        )
+        lookup = Lookup(with_shape_columns(table, key, value), max_broadcast_rows, rows=sizes.get(i, 0))
+        out = lookup.join(out, on=[*scope, key], how="left").withColumns(relative_columns(key, value))
+    return out.select(*df.columns, *[c for k, v in pairs for c in feature_names(k, v)])
 
 
 def pair_median_method(value: str, continuous: Sequence[str]) -> str:
