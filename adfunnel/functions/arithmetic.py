@@ -29,7 +29,7 @@ def div(a: ColumnOrName | float, b: ColumnOrName | float) -> Column:
     """
     a, b = _c(a).cast("double"), _c(b).cast("double")
     return (
-        F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
+        F.when(b.isNull(), F.lit(None).cast("double"))
         .when(b != 0, a / b)
         .when(a > 0, F.lit(float("inf")))
         .when(a < 0, F.lit(float("-inf")))

@@ -40,6 +40,8 @@ from adfunnel.functions import div
 from adfunnel.operators.joins import DEFAULT_BROADCAST_ROWS, Lookup
 
 STATISTICS = ("mean", "mode", "median", "var", "skewness", "kurtosis")
+# the statistics that can be 0/0 (undefined) and so may need imputation
+UNDEFINABLE = ("mode", "kurtosis")
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -68,9 +70,12 @@ def posterior(successes: Column, trials: Column, prior: Column, min_count: int)
     return alpha, beta
 
 
-def statistic(stat: str, alpha: Column, beta: Column) -> Column:
-    """One posterior statistic; see the module docstring for the formulas."""
-    s = alpha + beta
+def statistic(stat: str, alpha: Column, beta: Column, total: Column | None = None) -> Column:
+    """One posterior statistic; see the module docstring for the formulas.
+
+    ``total`` is alpha + beta when it is already available as a column.
+    """
+    s = alpha + beta if total is None else total
     if stat == "mean":
         return div(alpha, s)
     if stat == "mode":
@@ -171,9 +176,20 @@ class BetaEncoderModel:
             }
         )
 
-    def encode_columns(self, key: str, stats: Sequence[str]) -> dict[str, Column]:
+    def with_posterior(self, df: DataFrame, key: str) -> DataFrame:
+        """Append ``_{key}_alpha``, ``_{key}_beta`` and their sum ``_{key}_s`` from the attached counts.
+
+        Materialising them as columns keeps each statistic's expression small
+        (the IEEE division refers to its operands several times).
+        """
         alpha, beta = posterior(F.col(f"_{key}_succ"), F.col(f"_{key}_trials"), F.lit(self.prior), self.min_count)
-        return {f"{key}_{s}": statistic(s, alpha, beta) for s in stats}
+        out = df.withColumns({f"_{key}_alpha": alpha, f"_{key}_beta": beta})
+        return out.withColumn(f"_{key}_s", F.col(f"_{key}_alpha") + F.col(f"_{key}_beta"))
+
+    def encode_columns(self, key: str, stats: Sequence[str]) -> dict[str, Column]:
+        """Statistic columns of ``key``, referring to the columns of :meth:`with_posterior`."""
+        a, b, s_ = F.col(f"_{key}_alpha"), F.col(f"_{key}_beta"), F.col(f"_{key}_s")
+        return {f"{key}_{s}": statistic(s, a, b, s_) for s in stats}
 
     def transform(
         self,
@@ -194,7 +210,7 @@ class BetaEncoderModel:
         out = df
         new_cols: list[str] = []
         for key in keys:
-            out = self.attach(out, key)
+            out = self.with_posterior(self.attach(out, key), key)
             enc = self.encode_columns(key, stats)
             out = out.withColumns(
                 {c: F.coalesce(e, F.lit(fills[c])) if fills.get(c) is not None else e for c, e in enc.items()}
@@ -205,18 +221,35 @@ class BetaEncoderModel:
     def imputation_medians(self, df: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> dict[str, float]:
         """Per output column, the median of its defined values over the rows of ``df``.
 
-        Every statistic is a function of the category, so the row-weighted
-        median is taken over one row per category of ``df`` weighted by the
-        category's row count: a partial-aggregated count, a small lookup and a
-        weighted percentile, instead of a pass over the encoded wide rows.
+        Only ``mode`` and ``kurtosis`` can be undefined: s = max(N, N_min) >= 1
+        keeps every other denominator away from zero, and skewness is 0/0 only
+        when alpha = beta = 0, which s >= 1 rules out.  Every statistic is a
+        function of the category, so the row-weighted median is taken over one
+        row per (key, category) of ``df`` weighted by its row count.  All keys
+        share one scan of ``df`` and one partially aggregated shuffle.
         """
-        parts: list[DataFrame] = []
-        for key in keys:
-            freq = df.groupBy(key).agg(F.count(F.lit(1)).alias("_w"))
-            enc = self.attach(freq, key).withColumns(self.encode_columns(key, stats))
-            cols = [f"{key}_{s}" for s in stats]
-            parts.append(enc.agg(*[F.percentile(F.col(c), 0.5, F.col("_w")).alias(c) for c in cols]))
-        return collect_scalars(parts)
+        wanted = [s for s in stats if s in UNDEFINABLE]
+        if not wanted:
+            return {}
+        freq = target_counts(df.withColumn("_one", F.lit(1)), keys, "_one").select(
+            "key_column", "category", F.col("trials").alias("_w")
+        )
+        counts = self.counts.select(
+            "key_column", "category", F.col("successes").alias("_succ"), F.col("trials").alias("_trials")
+        )
+        table = freq.join(counts, on=["key_column", "category"], how="left")
+        alpha, beta = posterior(
+            F.coalesce(F.col("_succ").cast("double"), F.lit(self.prior)),
+            F.coalesce(F.col("_trials").cast("double"), F.lit(1.0)),
+            F.lit(self.prior),
+            self.min_count,
+        )
+        table = table.withColumns({"_a": alpha, "_b": beta}).withColumn("_s", F.col("_a") + F.col("_b"))
+        table = table.withColumns({s: statistic(s, F.col("_a"), F.col("_b"), F.col("_s")) for s in wanted})
+        rows = table.groupBy("key_column").agg(
+            *[F.percentile(F.col(s), 0.5, F.col("_w")).alias(s) for s in wanted]
+        ).collect()
+        return {f"{r['key_column']}_{s}": r[s] for r in rows for s in wanted}
 
 
 def collect_scalars(parts: Sequence[DataFrame]) -> dict[str, float]:
