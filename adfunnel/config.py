@@ -61,6 +61,13 @@ class LearnerSettings:
     first_chunk: int = 1000
 
 
+# The same boosting budget in tenfold steps: learning rate 0.1 with patience 50
+# and a 2,000-round cap applies the shrinkage of rate 0.01 with patience 500 and
+# a 20,000-round cap in a tenth of the rounds, each round being several Spark
+# jobs in MLlib.
+QUICK_LEARNER = LearnerSettings(max_rounds=2000, step_size=0.1, patience=50, max_bins=64, first_chunk=200)
+
+
 @dataclass(frozen=True)
 class Preset:
     """Column roles and constants for one impression data set."""

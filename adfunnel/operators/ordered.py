@@ -27,8 +27,8 @@ def ordered_running_counts(
 ) -> DataFrame:
     """Cumulative counts along ``order`` within each key, computed without a per-key task.
 
-    ``counted`` holds one row per (keys, order value) with a count.  The result
-    adds ``cum`` (count of rows with an order value up to and including this
+    ``counted`` holds one row per (keys, order value) with a count (other
+    columns are carried along).  The result adds ``cum`` (count of rows with an order value up to and including this
     one) and ``total`` (the key's total count).  The intermediate blocks are
     checkpointed so that both uses see the same range partitioning.
     """
@@ -54,7 +54,7 @@ def ordered_running_counts(
         F.sum("_block").over(per_key).alias("total"),
     )
     return running.join(offsets, on=[_PID, *keys]).select(
-        *keys, order, count_col, (F.col("_offset") + F.col("_run")).alias("cum"), "total"
+        *counted.columns, (F.col("_offset") + F.col("_run")).alias("cum"), "total"
     )
 
 
