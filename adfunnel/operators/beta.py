@@ -197,16 +197,20 @@ class BetaEncoderModel:
         stats: Sequence[str] = STATISTICS,
         keys: Sequence[str] | None = None,
         impute: bool = True,
+        fills: dict[str, float] | None = None,
     ) -> DataFrame:
         """Append ``{key}_{stat}`` for every key and statistic to every row of ``df``.
 
         With ``impute``, undefined values are replaced by the median of the
         column's defined values over the rows of ``df`` (repeats counted, +-inf
         included, midpoint for even counts); an all-undefined column stays NULL.
+        ``fills`` gives those medians explicitly (for example, ones computed
+        earlier over a whole table, when ``df`` is a stream).
         """
         stats = check_statistics(stats)
         keys = list(keys or self.keys)
-        fills = self.imputation_medians(df, keys, stats) if impute else {}
+        if fills is None:
+            fills = self.imputation_medians(df, keys, stats) if impute else {}
         out = df
         new_cols: list[str] = []
         for key in keys:

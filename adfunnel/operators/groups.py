@@ -208,6 +208,44 @@ def pair_statistics(
     return stats
 
 
+class PairStats:
+    """Fitted statistics of several (key, value) pairs, applicable to any frame holding the keys.
+
+    The table is persisted once and its group count per pair measured once, so
+    each pair's lookup is broadcast only when that count allows.  Applying to a
+    stream joins the static table to each micro-batch.
+    """
+
+    def __init__(self, stats: DataFrame, pairs: Sequence[tuple[str, str]], scope: Sequence[str] = (),
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+        self.stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+        self.pairs = list(pairs)
+        self.scope = list(scope)
+        self.max_broadcast_rows = max_broadcast_rows
+        self.sizes = {r["_pair"]: r["count"] for r in self.stats.groupBy("_pair").count().collect()}
+
+    @classmethod
+    def fit(cls, df: DataFrame, pairs: Sequence[tuple[str, str]], scope: Sequence[str] = (),
+            medians: dict[str, str] | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "PairStats":
+        needed = sorted({c for p in pairs for c in p} | set(scope))
+        return cls(pair_statistics(df.select(*needed), pairs, scope, medians), pairs, scope, max_broadcast_rows)
+
+    def lookup(self, i: int) -> Lookup:
+        key, value = self.pairs[i]
+        n = stat_names(key, value)
+        table = self.stats.where(F.col("_pair") == i).select(
+            *self.scope, F.col("_key").alias(key), *[F.col(s).alias(n[s]) for s in STAT_SUFFIXES]
+        )
+        return Lookup(with_shape_columns(table, key, value), self.max_broadcast_rows, rows=self.sizes.get(i, 0))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Append every pair's thirteen columns; a group absent from the fitted table gets NULL statistics."""
+        out = df
+        for i, (key, value) in enumerate(self.pairs):
+            out = self.lookup(i).join(out, on=[*self.scope, key], how="left").withColumns(relative_columns(key, value))
+        return out.select(*df.columns, *[c for k, v in self.pairs for c in feature_names(k, v)])
+
+
 def pair_features(
     df: DataFrame,
     pairs: Sequence[tuple[str, str]],
@@ -218,25 +256,12 @@ def pair_features(
 ) -> DataFrame:
     """Append the thirteen group-relative columns of every (key, value) pair to every row of ``df``.
 
-    All pairs' statistics come from one aggregation (:func:`pair_statistics`),
-    persisted once; each pair is then joined back as a lookup on its key,
-    broadcast only when that pair's measured group count allows.
+    All pairs' statistics come from one aggregation (:func:`pair_statistics`)
+    over ``stats_from`` (``df`` by default), then each pair is joined back as
+    a lookup on its key.
     """
-    base = df if stats_from is None else stats_from
-    needed = sorted({c for p in pairs for c in p} | set(scope))
-    stats = pair_statistics(base.select(*needed), pairs, scope, medians).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {r["_pair"]: r["count"] for r in stats.groupBy("_pair").count().collect()}
-    out = df
-    for i, (key, value) in enumerate(pairs):
-        n = stat_names(key, value)
-        table = stats.where(F.col("_pair") == i).select(
-            *scope,
-            F.col("_key").alias(key),
-            *[F.col(s).alias(n[s]) for s in STAT_SUFFIXES],
-        )
-        lookup = Lookup(with_shape_columns(table, key, value), max_broadcast_rows, rows=sizes.get(i, 0))
-        out = lookup.join(out, on=[*scope, key], how="left").withColumns(relative_columns(key, value))
-    return out.select(*df.columns, *[c for k, v in pairs for c in feature_names(k, v)])
+    fitted = PairStats.fit(df if stats_from is None else stats_from, pairs, scope, medians, max_broadcast_rows)
+    return fitted.apply(df)
 
 
 def pair_median_method(value: str, continuous: Sequence[str]) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adfunnel.config import PRESET, Preset
 from adfunnel.operators.beta import BetaEncoderModel, BetaTargetEncoder
 from adfunnel.operators.crosses import add_cross_keys, dictionary_entries, encode_cross
-from adfunnel.operators.groups import feature_names, pair_features, pair_median_method
+from adfunnel.operators.groups import PairStats, feature_names, pair_median_method
 from adfunnel.operators.rows import add_day_cycle, fill_missing, quantize, split_by_day, stack
 from adfunnel.session import materialize
 
@@ -30,6 +30,22 @@ def _medians(preset: Preset, pairs) -> dict[str, str]:
     return {v: pair_median_method(v, continuous) for _, v in pairs}
 
 
+def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET) -> DataFrame:
+    """Zero fill, quantize, day of week and crossed codes (-1 when the dictionary lacks the key)."""
+    out = fill_missing(df, [preset.id_col, *preset.feature_cols, *[c for c in preset.labels if c in df.columns]])
+    out = quantize(out, preset.steps)
+    out = add_day_cycle(out, preset.day_col, preset.cycle_col, preset.cycle_period)
+    out = add_cross_keys(out, preset.crosses)
+    for name in preset.crosses:
+        out = encode_cross(out, f"{name}_key", dictionary_entries(dictionaries, name), name)
+    return out.drop(*[f"{name}_key" for name in preset.crosses])
+
+
+def fit_shard_stats(rows: DataFrame, preset: Preset = PRESET) -> PairStats:
+    """Statistics of the per-file pairs, grouped by (delivery file, key)."""
+    return PairStats.fit(rows, preset.shard_pairs, scope=[preset.shard_col], medians=_medians(preset, preset.shard_pairs))
+
+
 def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET) -> DataFrame:
     """Zero fill, quantize, day of week, crossed codes and per-file group features.
 
@@ -37,14 +53,8 @@ def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET
     lacks the key) and the thirteen features of each per-file pair, grouped by
     (delivery file, key).
     """
-    out = fill_missing(df, [preset.id_col, *preset.feature_cols, *[c for c in preset.labels if c in df.columns]])
-    out = quantize(out, preset.steps)
-    out = add_day_cycle(out, preset.day_col, preset.cycle_col, preset.cycle_period)
-    out = add_cross_keys(out, preset.crosses)
-    for name in preset.crosses:
-        out = encode_cross(out, f"{name}_key", dictionary_entries(dictionaries, name), name)
-    out = out.drop(*[f"{name}_key" for name in preset.crosses])
-    return pair_features(out, preset.shard_pairs, scope=[preset.shard_col], medians=_medians(preset, preset.shard_pairs))
+    rows = row_features(df, dictionaries, preset)
+    return fit_shard_stats(rows, preset).apply(rows)
 
 
 def prepared_columns(preset: Preset = PRESET) -> list[str]:
@@ -52,6 +62,27 @@ def prepared_columns(preset: Preset = PRESET) -> list[str]:
     return [preset.cycle_col, *preset.crosses, *[c for k, v in preset.shard_pairs for c in feature_names(k, v)]]
 
 
+@dataclass
+class FittedFeatures:
+    """Everything needed to compute a scoring row's features later, e.g. as it arrives in a stream."""
+
+    dictionaries: DataFrame
+    scoring_shard_stats: PairStats
+    encoder: BetaEncoderModel
+    scoring_fills: dict[str, float]
+    global_stats: PairStats
+    features: list[str]
+    preset: Preset
+
+    def transform(self, scoring: DataFrame) -> DataFrame:
+        """Features of scoring rows from the fitted state: id plus the model's feature columns."""
+        p = self.preset
+        rows = self.scoring_shard_stats.apply(row_features(scoring, self.dictionaries, p))
+        rows = self.encoder.transform(rows, p.beta_stats, fills=self.scoring_fills)
+        rows = self.global_stats.apply(rows)
+        return rows.select(p.id_col, *self.features)
+
+
 @dataclass
 class Dataset:
     """Training, validation and scoring rows with their feature columns."""
@@ -60,6 +91,7 @@ class Dataset:
     features: list[str]
     label: str
     encoder: BetaEncoderModel
+    state: FittedFeatures | None = None
 
     def split(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
@@ -96,17 +128,22 @@ def build_dataset(
     if hook is not None:
         lab = hook(lab)
     lab = materialize(lab, "prepared_labelled")
-    sco = materialize(prepare_rows(scoring, dictionaries, preset), "prepared_scoring")
+    sco_rows = row_features(scoring, dictionaries, preset)
+    sco_shard = fit_shard_stats(sco_rows, preset)
+    sco = materialize(sco_shard.apply(sco_rows), "prepared_scoring")
     fit_rows = lab
     if fit_on == "train":
         day = F.col(preset.day_col)
         fit_rows = lab.where((day != preset.validation_day) & (day != preset.scoring_day))
     encoder = BetaTargetEncoder(preset.beta_keys, target, preset.min_count).fit(fit_rows)
     lab_enc = encoder.transform(lab, preset.beta_stats)
-    sco_enc = encoder.transform(sco, preset.beta_stats)
+    sco_fills = encoder.imputation_medians(sco, encoder.keys, preset.beta_stats)
+    sco_enc = encoder.transform(sco, preset.beta_stats, fills=sco_fills)
     both = materialize(stack(lab_enc, sco_enc), "encoded_rows")
-    both = pair_features(both, preset.global_pairs, medians=_medians(preset, preset.global_pairs))
+    global_stats = PairStats.fit(both, preset.global_pairs, medians=_medians(preset, preset.global_pairs))
+    both = global_stats.apply(both)
     both = split_by_day(both, preset.day_col, preset.validation_day, preset.scoring_day)
     features = feature_list(both.columns, preset, extra_excluded=[target])
     rows = both.select(preset.id_col, "split", F.col(target).cast("double").alias("label"), *features)
-    return Dataset(rows, features, "label", encoder)
+    state = FittedFeatures(dictionaries, sco_shard, encoder, sco_fills, global_stats, features, preset)
+    return Dataset(rows, features, "label", encoder, state)
