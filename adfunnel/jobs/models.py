@@ -21,7 +21,7 @@ from adfunnel.operators.rows import feature_columns, stack
 from adfunnel.plans import funnel
 from adfunnel.plans.dataset import build_dataset as build_feature_dataset
 from adfunnel.plans.dataset import prepare_rows as prepare
-from adfunnel.plans.model import assemble, round_metrics, train_with_patience
+from adfunnel.plans.model import assemble, round_metrics, score, train_with_patience
 from adfunnel.session import join_path, work_dir
 from adfunnel.sources.tsv import read_predictions, write_predictions
 
@@ -68,7 +68,7 @@ def gbt_score(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_L
     valid = assemble(labelled.where(F.col(P.day_col) == P.validation_day), feats, keep=["label"])
     trained = train_with_patience(train, valid, learner)
     scoring = filled_scoring(spark, base).dropDuplicates([P.id_col])
-    scored = trained.model.score(assemble(scoring, feats, keep=[P.id_col]))
+    scored = score(trained.model, assemble(scoring, feats, keep=[P.id_col]))
     return scored.select(F.col(P.id_col).alias("RowId"), "score")
 
 
