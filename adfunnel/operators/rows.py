@@ -60,10 +60,14 @@ def engaged(df: DataFrame, labels: Iterable[str] = ("is_clicked", "is_installed"
 
 
 def filter_engaged(df: DataFrame, labels: Iterable[str] = ("is_clicked", "is_installed")) -> DataFrame:
-    """Keep rows where any label equals 1 (NULL counts as 0)."""
+    """Keep rows where any label equals 1 (NULL counts as 0).
+
+    Written as plain equalities (NULL never equals 1), so the filter is pushed
+    into the Parquet scan.
+    """
     cond = None
     for c in labels:
-        term = F.coalesce(F.col(c), F.lit(0)) == 1
+        term = F.col(c) == 1
         cond = term if cond is None else (cond | term)
     return df.filter(cond)
 
