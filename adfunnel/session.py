@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution with skew-join
-# splitting, UTC timestamps, and Arrow for the few pandas batches.
+# splitting, UTC timestamps, Arrow for the few pandas batches, and whole-stage
+# code generation kept on for the wide feature rows (about 180 columns, over
+# Spark's default limit of 100 fields).
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.codegen.maxFields": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
