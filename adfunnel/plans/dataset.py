@@ -139,9 +139,9 @@ def build_dataset(
     lab_enc = encoder.transform(lab, preset.beta_stats)
     sco_fills = encoder.imputation_medians(sco, encoder.keys, preset.beta_stats)
     sco_enc = encoder.transform(sco, preset.beta_stats, fills=sco_fills)
-    both = materialize(stack(lab_enc, sco_enc), "encoded_rows")
-    global_stats = PairStats.fit(both, preset.global_pairs, medians=_medians(preset, preset.global_pairs))
-    both = global_stats.apply(both)
+    # the global statistics need only keys and measures, read from the written prepared rows
+    global_stats = PairStats.fit(stack(lab, sco), preset.global_pairs, medians=_medians(preset, preset.global_pairs))
+    both = global_stats.apply(stack(lab_enc, sco_enc))
     both = split_by_day(both, preset.day_col, preset.validation_day, preset.scoring_day)
     features = feature_list(both.columns, preset, extra_excluded=[target])
     rows = both.select(preset.id_col, "split", F.col(target).cast("double").alias("label"), *features)
