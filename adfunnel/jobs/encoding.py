@@ -162,3 +162,27 @@ __all__ = [
     "target_counts",
     "target_prior",
 ]
+
+
+def unseen_category_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per encoded key: scoring rows, rows whose category never occurs in labelled rows, and their share.
+
+    Those rows get only the prior from the target encoder, so a rising share
+    means the encodings carry less information on the scoring day.
+    """
+    lab = filled_labelled(spark, base)
+    model = BetaTargetEncoder(P.beta_keys, P.install_col, P.min_count).fit(lab)
+    sco = filled_scoring(spark, base).select(*P.beta_keys)
+    flags = sco
+    for key in P.beta_keys:
+        flags = model.attach(flags, key).withColumn(f"_{key}_unseen", ~F.col(f"_{key}_seen"))
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(f"_{k}_unseen").alias("unseen")) for k in P.beta_keys])
+    )
+    return (
+        flags.select(pairs.alias("_p"))
+        .select("_p.*")
+        .groupBy("key_column")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("unseen").cast("long")).alias("unseen_rows"))
+        .withColumn("unseen_share", F.col("unseen_rows") / F.col("rows"))
+    )

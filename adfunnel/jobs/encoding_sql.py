@@ -127,3 +127,9 @@ SELECT rows.f_0, {split_sql('rows.f_1')} AS split, rows.is_installed,
   {smoothed_rate_sql('coalesce(cnt.n, prior.p)', 'coalesce(cnt.nn, 1.0)', 'prior.p', P.min_count)} AS f_4_mean
 FROM rows CROSS JOIN prior LEFT JOIN cnt USING (f_4)
 """
+
+UNSEEN_CATEGORY_SHARE_SQL = f"""
+WITH lab AS ({FILLED_LABELLED}), sco AS ({FILLED_SCORING}),
+{', '.join(f"seen_{k} AS (SELECT DISTINCT {k} FROM lab)" for k in P.beta_keys)}
+{' UNION ALL '.join(f"SELECT '{k}' AS key_column, count(*)::BIGINT AS rows, count(*) FILTER (WHERE seen_{k}.{k} IS NULL)::BIGINT AS unseen_rows, (count(*) FILTER (WHERE seen_{k}.{k} IS NULL))::DOUBLE / count(*) AS unseen_share FROM sco LEFT JOIN seen_{k} ON sco.{k} = seen_{k}.{k}" for k in P.beta_keys)}
+"""
