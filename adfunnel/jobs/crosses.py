@@ -54,7 +54,7 @@ def fit_cross_dictionary(spark: SparkSession, base: str) -> DataFrame:
     lab = with_keys(filled_labelled(spark, base).select(*_KEY_INPUTS))
     table = fit_dictionaries(lab, {name: f"{name}_key" for name in P.crosses})
     path = work_dir(spark, "cross_dictionaries")
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

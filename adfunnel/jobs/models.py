@@ -99,7 +99,7 @@ def single_stage(spark: SparkSession, base: str, learner: LearnerSettings = QUIC
     """Single-stage install model: writes the prediction file and a day-66 report; returns the file read back."""
     stage = _single(spark, base, learner)
     root = work_dir(spark, "single_stage")
-    funnel.validation_report(stage).write.mode("overwrite").parquet(join_path(root, "validation_report"))
+    funnel.validation_report(stage).write.parquet(join_path(root, "validation_report"))
     return _write(stage.predictions, root, "predictions")
 
 

@@ -56,7 +56,7 @@ def merge_stage_predictions(spark: SparkSession, base: str) -> DataFrame:
     for s, path in paths.items():
         write_predictions(_stage(spark, base, s), path)
     first, second = (read_predictions(spark, paths[s]) for s in (1, 2))
-    unpaired_ids(first, second).write.mode("overwrite").parquet(join_path(root, "unpaired"))
+    unpaired_ids(first, second).write.parquet(join_path(root, "unpaired"))
     merged = as_predictions(pair_stages(first, second), "RowId", "product")
     out = join_path(root, "merged")
     write_predictions(merged, out)
@@ -69,7 +69,7 @@ def calibrated_submission(spark: SparkSession, base: str) -> DataFrame:
     ids = dataset(spark, base).scoring().select(F.col(P.id_col).alias("RowId")).distinct()
     product = pair_stages(_stage(spark, base, 1), _stage(spark, base, 2))
     scored = ids.join(product, on="RowId", how="left")
-    scored.where(F.col("product").isNull()).select("RowId").write.mode("overwrite").parquet(
+    scored.where(F.col("product").isNull()).select("RowId").write.parquet(
         join_path(root, "unscored_ids")
     )
     sub = calibrated(as_predictions(scored.where(F.col("product").isNotNull()), "RowId", "product"), P.calibration_w)

@@ -138,7 +138,7 @@ class BetaEncoderModel:
         )
 
     def save(self, path: str) -> None:
-        self.state().write.mode("overwrite").parquet(path)
+        self.state().write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, min_count: int = 1) -> "BetaEncoderModel":

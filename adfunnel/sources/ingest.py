@@ -2,8 +2,10 @@
 
 Rows are checked against named rules; a row breaking a rule goes to a
 quarantine table together with the first rule it broke and is not written.
-Valid rows equal in every column are written once.  Writes replace the target
-(``overwrite``), so rerunning a job on the same input leaves the same table.
+Valid rows equal in every column are written once.  Each run writes a new
+version of the table (``run=<time>_<id>`` under the table folder) and readers
+take the latest one, so a rerun replaces the table without deleting anything
+and a reader never sees a half-written version.
 
 Deduplication and the day-partitioned write share one range shuffle on
 (day, id): copies of a row share those values and meet in one task, and each
@@ -12,13 +14,17 @@ task then writes files for a narrow range of days rather than for all of them.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel.config import PRESET, Preset
+from adfunnel.session import join_path
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,18 @@ def dedupe_for_write(df: DataFrame, cluster: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*cluster).dropDuplicates()
 
 
+def new_version() -> str:
+    """A run folder name that sorts after every earlier one."""
+    return f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{time.time_ns() % 10**9:09d}_{uuid.uuid4().hex[:8]}"
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest run written under ``path`` by :func:`ingest`, with ``schema``."""
+    runs = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(path)
+    last = runs.agg(F.max("run")).collect()[0][0]
+    return runs.where(F.col("run") == last).select(*schema.fieldNames())
+
+
 def ingest(
     df: DataFrame,
     rules: Sequence[Rule],
@@ -77,14 +95,14 @@ def ingest(
     partition_by: Sequence[str] = (),
     cluster: Sequence[str] = ("f_0",),
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate, quarantine, deduplicate and write ``df``; return (table, quarantine) read back."""
+    """Validate, quarantine, deduplicate and write ``df`` as a new run; return (table, quarantine) read back."""
+    version = new_version()
     valid, bad = split_valid(df, rules)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    out = dedupe_for_write(valid, cluster)
-    writer = out.write.mode("overwrite")
+    bad.write.parquet(join_path(quarantine_path, version))
+    writer = dedupe_for_write(valid, cluster).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_path)
+    writer.parquet(join_path(table_path, version))
     spark = df.sparkSession
-    table = spark.read.schema(df.schema).parquet(table_path).select(*df.columns)
-    return table, spark.read.parquet(quarantine_path)
+    bad_schema = T.StructType([*df.schema.fields, T.StructField("rule", T.StringType())])
+    return read_latest(spark, table_path, df.schema), read_latest(spark, quarantine_path, bad_schema)

@@ -44,7 +44,8 @@ def test_quarantine_and_rerun(spark):
     assert sorted(r.f_0 for r in table.collect()) == [1, 5]
     rules = {r.f_0: r.rule for r in bad.collect()}
     assert rules == {None: "missing_id", 2: "day_out_of_range", 3: "bad_is_installed", 4: "missing_day"}
-    assert os.path.isdir(os.path.join(root, "impressions", "f_1=50"))
+    runs = os.listdir(os.path.join(root, "impressions"))
+    assert any(os.path.isdir(os.path.join(root, "impressions", r, "f_1=50")) for r in runs)
     table2, _ = ingestion.ingest_labelled(df, root)
     assert table2.count() == 2
     assert table2.where(F.isnan("f_54")).count() == 1
