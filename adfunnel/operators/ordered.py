@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.session import checkpoint_root
+
 _PID = "_block_pid"
 
 
@@ -34,6 +36,7 @@ def ordered_running_counts(
     """
     keys = list(keys)
     n = _n_partitions(counted, partitions)
+    checkpoint_root(counted.sparkSession)
     ranged = counted.repartitionByRange(n, *keys, order).withColumn(_PID, F.spark_partition_id())
     block = Window.partitionBy(_PID, *keys)
     running = (
@@ -94,6 +97,7 @@ def ordered_prefix(
     of the earlier partitions, a table with one row per partition.
     """
     n = _n_partitions(df, partitions)
+    checkpoint_root(df.sparkSession)
     order_cols = [order] if isinstance(order, str) else list(order)
     ranged = df.repartitionByRange(n, *order_cols).withColumn(_PID, F.spark_partition_id())
     part = Window.partitionBy(_PID)
