@@ -52,7 +52,7 @@ class LearnerSettings:
 
     max_rounds: int = 20000
     step_size: float = 0.01
-    patience: int = 500
+    patience: int = 500  # rounds without a lower validation log loss before stopping
     max_depth: int = 5
     max_bins: int = 255
     feature_fraction: float = 0.8
@@ -64,8 +64,9 @@ class LearnerSettings:
 # The same boosting budget in tenfold steps: learning rate 0.1 with patience 50
 # and a 2,000-round cap applies the shrinkage of rate 0.01 with patience 500 and
 # a 20,000-round cap in a tenth of the rounds, each round being several Spark
-# jobs in MLlib.
-QUICK_LEARNER = LearnerSettings(max_rounds=2000, step_size=0.1, patience=50, max_bins=64, first_chunk=200)
+# jobs in MLlib.  ``first_chunk`` is only the first round budget of the search
+# for the stopping round; it changes the cost, never the model.
+QUICK_LEARNER = LearnerSettings(max_rounds=2000, step_size=0.1, patience=50, max_bins=64, first_chunk=700)
 
 
 @dataclass(frozen=True)
