@@ -20,7 +20,7 @@ from adfunnel.operators.rows import feature_columns, stack
 from adfunnel.plans import funnel
 from adfunnel.plans.dataset import build_dataset as build_feature_dataset
 from adfunnel.plans.dataset import prepare_rows as prepare
-from adfunnel.plans.model import assemble, finite, round_metrics, score, train_with_patience
+from adfunnel.plans.model import assemble, finite_array, round_metrics, score, train_with_patience
 from adfunnel.session import join_path, work_dir
 from adfunnel.sources.tsv import read_predictions, write_predictions
 
@@ -54,7 +54,7 @@ def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Each row's assembled feature vector (as an array) with finite stand-ins for NULL and infinite values."""
     lab, sco, codes = _inputs(spark, base)
     data = build_feature_dataset(lab, sco, codes, P)
-    return data.rows.select(P.id_col, "split", "label", F.array(*[finite(c) for c in data.features]).alias("features"))
+    return data.rows.select(P.id_col, "split", "label", finite_array(data.features).alias("features"))
 
 
 def gbt_score(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
