@@ -11,7 +11,6 @@ from adfunnel.operators.beta import (
     STATISTICS,
     BetaEncoderModel,
     BetaTargetEncoder,
-    impute_median,
     posterior,
     statistic,
 )
@@ -156,7 +155,6 @@ __all__ = [
     "beta_unseen",
     "engaged_dataset",
     "fit_beta_encoder",
-    "impute_median",
     "median_impute",
     "scoring_install_rate",
     "target_counts",
