@@ -3,9 +3,10 @@
 Rows are checked against named rules; a row breaking a rule goes to a
 quarantine table together with the first rule it broke and is not written.
 Valid rows equal in every column are written once.  Each run writes a new
-version of the table (``run=<time>_<id>`` under the table folder) and readers
-take the latest one, so a rerun replaces the table without deleting anything
-and a reader never sees a half-written version.
+version of the table (``run=<time>_<id>`` under the table folder), then records
+it in the table's small ``_runs`` log; readers take the latest logged run, so a
+rerun replaces the table without deleting anything and a reader never sees a
+half-written version.
 
 Deduplication and the day-partitioned write share one range shuffle on
 (day, id): copies of a row share those values and meet in one task, and each
@@ -80,11 +81,22 @@ def new_version() -> str:
     return f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{time.time_ns() % 10**9:09d}_{uuid.uuid4().hex[:8]}"
 
 
+RUNS_LOG = "_runs"
+
+
+def log_run(spark: SparkSession, path: str, version: str) -> None:
+    """Record a finished run in the table's small log of runs (appended, never rewritten)."""
+    spark.createDataFrame([(version,)], "run string").write.mode("append").parquet(join_path(path, RUNS_LOG))
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The latest run written under ``path`` by :func:`ingest`, with ``schema``."""
-    runs = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(path)
-    last = runs.agg(F.max("run")).collect()[0][0]
-    return runs.where(F.col("run") == last).select(*schema.fieldNames())
+    """The latest finished run written under ``path`` by :func:`ingest`, with ``schema``.
+
+    The run comes from the small log of runs, so only that run's files are
+    listed and read, however many earlier runs the folder holds.
+    """
+    last = spark.read.parquet(join_path(path, RUNS_LOG)).agg(F.max("run")).collect()[0][0]
+    return spark.read.schema(schema).parquet(join_path(path, last)).select(*schema.fieldNames())
 
 
 def ingest(
@@ -97,12 +109,14 @@ def ingest(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, quarantine, deduplicate and write ``df`` as a new run; return (table, quarantine) read back."""
     version = new_version()
+    spark = df.sparkSession
     valid, bad = split_valid(df, rules)
     bad.write.parquet(join_path(quarantine_path, version))
+    log_run(spark, quarantine_path, version)
     writer = dedupe_for_write(valid, cluster).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(join_path(table_path, version))
-    spark = df.sparkSession
+    log_run(spark, table_path, version)
     bad_schema = T.StructType([*df.schema.fields, T.StructField("rule", T.StringType())])
     return read_latest(spark, table_path, df.schema), read_latest(spark, quarantine_path, bad_schema)
