@@ -154,3 +154,11 @@ def validation_metrics(spark: SparkSession, base: str, learner: LearnerSettings
         F.lit(loss).cast("double").alias("log_loss"),
         "constant_log_loss",
     )
+
+
+def model_feature_importance(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+    """Each of the single-stage model's features with its share of the trees' split gain (shares sum to 1)."""
+    stage = _single(spark, base, learner)
+    weights = stage.trained.model.featureImportances.toArray().tolist()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(stage.dataset.features, weights))]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
