@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.config import PRESET
+from adfunnel.functions import div
 from adfunnel.jobs.common import filled_labelled, filled_scoring
 from adfunnel.operators.beta import (
     STATISTICS,
@@ -184,3 +185,44 @@ def unseen_category_share(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("unseen").cast("long")).alias("unseen_rows"))
         .withColumn("unseen_share", F.col("unseen_rows") / F.col("rows"))
     )
+
+
+def category_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per encoded key and category: labelled rows and install rate, scoring rows, both shares and their ratio.
+
+    A category far more common on the scoring day than in the labelled days
+    (a large ``share_ratio``, +inf when unseen) is scored with an encoding
+    fitted on little data.  Both sides are one partially aggregated pass over
+    their table; the comparison is a join of two per-category tables.
+    """
+    lab = target_counts_by_key(filled_labelled(spark, base), with_target=True)
+    sco = target_counts_by_key(filled_scoring(spark, base), with_target=False)
+    both = lab.join(sco, on=["key_column", "category"], how="full_outer").fillna(0, ["labelled_rows", "scoring_rows"])
+    totals = both.groupBy("key_column").agg(
+        F.sum("labelled_rows").alias("_lab_total"), F.sum("scoring_rows").alias("_sco_total")
+    )
+    # one row per encoded key: a bounded table, safe to broadcast
+    shares = both.join(F.broadcast(totals), on="key_column").withColumns(
+        {
+            "labelled_share": div(F.col("labelled_rows"), F.col("_lab_total")),
+            "scoring_share": div(F.col("scoring_rows"), F.col("_sco_total")),
+        }
+    )
+    return shares.select(
+        "key_column", "category", "labelled_rows", "install_rate", "scoring_rows", "labelled_share", "scoring_share",
+        div(F.col("scoring_share"), F.col("labelled_share")).alias("share_ratio"),
+    )
+
+
+def target_counts_by_key(df: DataFrame, with_target: bool) -> DataFrame:
+    """Rows (and install rate) per (key column, category) for every encoded key, in one pass."""
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("long").alias("category")) for k in P.beta_keys])
+    )
+    y = [F.col(P.install_col).alias("_y")] if with_target else []
+    grouped = df.select(pairs.alias("_kc"), *y).select("_kc.*", *(["_y"] if with_target else [])).groupBy(
+        "key_column", "category"
+    )
+    if with_target:
+        return grouped.agg(F.count(F.lit(1)).alias("labelled_rows"), (F.sum("_y") / F.count(F.lit(1))).alias("install_rate"))
+    return grouped.agg(F.count(F.lit(1)).alias("scoring_rows"))

@@ -6,6 +6,7 @@ from adfunnel.config import PRESET
 from adfunnel.jobs.sqlparts import (
     FILLED_LABELLED,
     FILLED_SCORING,
+    ieee_div,
     posterior_sql,
     smoothed_rate_sql,
     split_sql,
@@ -133,3 +134,17 @@ WITH lab AS ({FILLED_LABELLED}), sco AS ({FILLED_SCORING}),
 {', '.join(f"seen_{k} AS (SELECT DISTINCT {k} FROM lab)" for k in P.beta_keys)}
 {' UNION ALL '.join(f"SELECT '{k}' AS key_column, count(*)::BIGINT AS rows, count(*) FILTER (WHERE seen_{k}.{k} IS NULL)::BIGINT AS unseen_rows, (count(*) FILTER (WHERE seen_{k}.{k} IS NULL))::DOUBLE / count(*) AS unseen_share FROM sco LEFT JOIN seen_{k} ON sco.{k} = seen_{k}.{k}" for k in P.beta_keys)}
 """
+
+CATEGORY_DRIFT_SQL = f"""
+WITH lab AS ({FILLED_LABELLED}), sco AS ({FILLED_SCORING}),
+l AS ({' UNION ALL '.join(f"SELECT '{k}' AS key_column, {k} AS category, count(*)::BIGINT AS labelled_rows, sum(is_installed)::DOUBLE / count(*) AS install_rate FROM lab GROUP BY {k}" for k in P.beta_keys)}),
+s AS ({' UNION ALL '.join(f"SELECT '{k}' AS key_column, {k} AS category, count(*)::BIGINT AS scoring_rows FROM sco GROUP BY {k}" for k in P.beta_keys)}),
+b AS (SELECT coalesce(l.key_column, s.key_column) AS key_column, coalesce(l.category, s.category) AS category,
+             coalesce(l.labelled_rows, 0) AS labelled_rows, l.install_rate, coalesce(s.scoring_rows, 0) AS scoring_rows
+      FROM l FULL OUTER JOIN s ON l.key_column = s.key_column AND l.category = s.category),
+t AS (SELECT *, {ieee_div('labelled_rows', 'sum(labelled_rows) OVER (PARTITION BY key_column)')} AS labelled_share,
+             {ieee_div('scoring_rows', 'sum(scoring_rows) OVER (PARTITION BY key_column)')} AS scoring_share FROM b)
+SELECT key_column, category, labelled_rows, install_rate, scoring_rows, labelled_share, scoring_share,
+       {ieee_div('scoring_share', 'labelled_share')} AS share_ratio
+FROM t
+"""

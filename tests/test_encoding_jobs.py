@@ -18,6 +18,7 @@ CASES = [
     ("beta_encode_train_only", encoding_sql.BETA_ENCODE_TRAIN_ONLY_SQL, None),
     ("engaged_dataset", encoding_sql.ENGAGED_DATASET_SQL, None),
     ("unseen_category_share", encoding_sql.UNSEEN_CATEGORY_SHARE_SQL, ["key_column"]),
+    ("category_drift", encoding_sql.CATEGORY_DRIFT_SQL, ["key_column", "category"]),
 ]
 
 

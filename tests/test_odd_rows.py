@@ -37,6 +37,8 @@ CASES = [
     (encoding.beta_encode, encoding_sql.BETA_ENCODE_SQL),
     (encoding.beta_encode_train_only, encoding_sql.BETA_ENCODE_TRAIN_ONLY_SQL),
     (encoding.engaged_dataset, encoding_sql.ENGAGED_DATASET_SQL),
+    (encoding.unseen_category_share, encoding_sql.UNSEEN_CATEGORY_SHARE_SQL),
+    (encoding.category_drift, encoding_sql.CATEGORY_DRIFT_SQL),
     (rows.zero_fill, rows_sql.ZERO_FILL_SQL),
     (rows.quantize, rows_sql.QUANTIZE_SQL),
     (rows.day_cycle, rows_sql.DAY_CYCLE_SQL),
