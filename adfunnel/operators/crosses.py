@@ -32,10 +32,17 @@ def dictionary_entries(dictionaries: DataFrame, name: str) -> DataFrame:
     return dictionaries.where(F.col("dictionary") == name).select("cross_key", "code")
 
 
+def dictionary_lookup(entries: DataFrame, key_col: str, out: str,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Lookup:
+    """A measured lookup of (cross_key, code) entries, shaped for :func:`encode_cross`; reusable across frames."""
+    return Lookup(entries.select(F.col("cross_key").alias(key_col), F.col("code").alias(f"_{out}_code")),
+                  max_broadcast_rows)
+
+
 def encode_cross(
     df: DataFrame,
     key_col: str,
-    entries: DataFrame,
+    entries: DataFrame | Lookup,
     out: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -43,10 +50,10 @@ def encode_cross(
 
     Keys match only as exactly equal text.  ``entries`` must hold a key at most
     once, so the row count is kept.  The dictionary side is broadcast only when
-    its measured size allows; otherwise it is a shuffle join.
+    its measured size allows; otherwise it is a shuffle join.  ``entries`` may
+    be a :func:`dictionary_lookup` already measured for another frame.
     """
-    lookup = Lookup(entries.select(F.col("cross_key").alias(key_col), F.col("code").alias(f"_{out}_code")),
-                    max_broadcast_rows)
+    lookup = entries if isinstance(entries, Lookup) else dictionary_lookup(entries, key_col, out, max_broadcast_rows)
     joined = lookup.join(df, on=key_col, how="left")
     return joined.withColumn(out, F.coalesce(F.col(f"_{out}_code"), F.lit(MISSING_CODE)).cast("long")).drop(
         f"_{out}_code"

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import PRESET, Preset
 from adfunnel.operators.beta import BetaEncoderModel, BetaTargetEncoder
-from adfunnel.operators.crosses import add_cross_keys, dictionary_entries, encode_cross
+from adfunnel.operators.crosses import add_cross_keys, dictionary_entries, dictionary_lookup, encode_cross
+from adfunnel.operators.joins import Lookup
 from adfunnel.operators.groups import PairStats, feature_names, pair_median_method
 from adfunnel.operators.rows import add_day_cycle, fill_missing, quantize, split_by_day, stack
 from adfunnel.session import materialize
@@ -30,14 +31,21 @@ def _medians(preset: Preset, pairs) -> dict[str, str]:
     return {v: pair_median_method(v, continuous) for _, v in pairs}
 
 
-def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET) -> DataFrame:
+def cross_lookups(dictionaries: DataFrame, preset: Preset = PRESET) -> dict[str, Lookup]:
+    """One measured lookup per preset cross, to share between the frames of one dataset."""
+    return {name: dictionary_lookup(dictionary_entries(dictionaries, name), f"{name}_key", name) for name in preset.crosses}
+
+
+def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET,
+                 lookups: dict[str, Lookup] | None = None) -> DataFrame:
     """Zero fill, quantize, day of week and crossed codes (-1 when the dictionary lacks the key)."""
+    lookups = lookups or cross_lookups(dictionaries, preset)
     out = fill_missing(df, [preset.id_col, *preset.feature_cols, *[c for c in preset.labels if c in df.columns]])
     out = quantize(out, preset.steps)
     out = add_day_cycle(out, preset.day_col, preset.cycle_col, preset.cycle_period)
     out = add_cross_keys(out, preset.crosses)
     for name in preset.crosses:
-        out = encode_cross(out, f"{name}_key", dictionary_entries(dictionaries, name), name)
+        out = encode_cross(out, f"{name}_key", lookups[name], name)
     return out.drop(*[f"{name}_key" for name in preset.crosses])
 
 
@@ -46,14 +54,15 @@ def fit_shard_stats(rows: DataFrame, preset: Preset = PRESET) -> PairStats:
     return PairStats.fit(rows, preset.shard_pairs, scope=[preset.shard_col], medians=_medians(preset, preset.shard_pairs))
 
 
-def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET) -> DataFrame:
+def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET,
+                 lookups: dict[str, Lookup] | None = None) -> DataFrame:
     """Zero fill, quantize, day of week, crossed codes and per-file group features.
 
     Appends ``date_mod``, one code column per cross (-1 when the dictionary
     lacks the key) and the thirteen features of each per-file pair, grouped by
     (delivery file, key).
     """
-    rows = row_features(df, dictionaries, preset)
+    rows = row_features(df, dictionaries, preset, lookups)
     return fit_shard_stats(rows, preset).apply(rows)
 
 
@@ -124,11 +133,12 @@ def build_dataset(
     target = target or preset.install_col
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
-    lab = prepare_rows(labelled, dictionaries, preset)
+    lookups = cross_lookups(dictionaries, preset)
+    lab = prepare_rows(labelled, dictionaries, preset, lookups)
     if hook is not None:
         lab = hook(lab)
     lab = materialize(lab, "prepared_labelled")
-    sco_rows = row_features(scoring, dictionaries, preset)
+    sco_rows = row_features(scoring, dictionaries, preset, lookups)
     sco_shard = fit_shard_stats(sco_rows, preset)
     sco = materialize(sco_shard.apply(sco_rows), "prepared_scoring")
     fit_rows = lab
