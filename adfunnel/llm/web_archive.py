@@ -27,6 +27,8 @@ GAP = "\r\n\r\n"  # ends a header, and follows every record
 RANGE_BYTES = 32 << 20
 HEADER_BYTES = 1 << 20  # a longer header is no header
 READ_BYTES = 4 << 20
+# Repeated pages are looked up by broadcast up to this many (about 100 bytes each); beyond it all pages are shuffled by digest.
+BROADCAST_REPEATED = 500_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -52,7 +54,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumns({"digest": base32_sha1(F.col("html")), "bytes": F.octet_length("html")})
     shared = rows.where((F.col("bytes") >= min_revisit_bytes) & F.col("id").isNotNull()).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("pages"))
-    placed = rows.join(shared.where("pages > 1").select("digest", "first"), "digest", "left")
+    repeated = materialize(shared.where("pages > 1").select("digest", "first"), "archive_repeated")
+    placed = rows.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_REPEATED else repeated, "digest", "left")
     revisit = F.col("id") > F.col("first")
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(GAP))
