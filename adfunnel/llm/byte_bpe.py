@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Pieces whose ids a worker remembers; the memory is emptied when it is full.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 100_000
+# Documents whose results a worker holds at once.
+RESULT_ROWS = 500
 
 # Classes of code points.  An apostrophe that contraction letters follow has a class of its own.
 LETTER, DIGIT, SYMBOL, BLANK, SPACE, SHORT, LONG = range(7)
@@ -224,3 +226,21 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text") -
 def decode_documents(coded: DataFrame, ranks_path: str) -> DataFrame:
     """Append ``decoded``, the bytes of the text that ``ids`` and ``ends`` stand for."""
     return coded.withColumn("decoded", decoded(F.col("ids"), F.col("ends"), ranks_path))
+
+
+def round_trip_documents(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """(row, ids, decoded) for every document: each text is decoded right after it is encoded, by the same worker.
+
+    Results are those of :func:`encode_documents` and :func:`decode_documents`, without moving ids between workers.
+    """
+
+    @F.pandas_udf("struct<ids: binary, decoded: binary>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = load(ranks_path)
+        for texts in batches:
+            for k in range(0, len(texts), RESULT_ROWS):
+                ids = [coder.encode(t or "") for t in texts[k : k + RESULT_ROWS]]
+                yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(i, coder.ends(i)) for i in ids]})
+
+    rows = docs.select(F.struct("*").alias("row"), both(F.col(text_col)).alias("coded"))
+    return rows.select("row", "coded.ids", "coded.decoded")

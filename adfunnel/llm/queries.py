@@ -39,8 +39,7 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the bytes decoded from them."""
-    ranks = byte_bpe.default_ranks()
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(_read(spark, base, "documents"), ranks), ranks)
+    coded = byte_bpe.round_trip_documents(_read(spark, base, "documents"), byte_bpe.default_ranks())
     return coded.select("row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

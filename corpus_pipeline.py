@@ -40,8 +40,7 @@ def with_surrogates(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def with_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Append each text's token ids (little-endian, 32 bits each), their number, and whether they decode to the text."""
-    ranks = byte_bpe.default_ranks()
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    coded = byte_bpe.round_trip_documents(docs, byte_bpe.default_ranks())
     same = F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")
     return coded.select("row.*", F.col("ids").alias("token_ids"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
 

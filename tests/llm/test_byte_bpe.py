@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from adfunnel.llm.byte_bpe import decode_documents, default_ranks, encode_documents, load, merge_pairs
+from adfunnel.llm.byte_bpe import decode_documents, default_ranks, encode_documents, load, merge_pairs, round_trip_documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -56,6 +56,10 @@ def test_documents_round_trip(spark, docs_of, known):
         assert r.decoded.decode() == text and ids(r.ids) == known.encode_ordinary(text)
     assert encode_documents(docs_of([]), default_ranks()).count() == 0
 
+    at_once = round_trip_documents(docs_of(list(enumerate(texts))), default_ranks()).collect()
+    assert sorted((r.row.doc_id, r.ids, r.decoded) for r in at_once) == sorted((r.row.doc_id, r.ids, r.decoded) for r in out)
+    assert round_trip_documents(docs_of([]), default_ranks()).count() == 0
+
 
 def test_a_slice_of_ids_decodes_to_its_part(coder):
     data = coder.encode("Größe and more words")
