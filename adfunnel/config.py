@@ -47,7 +47,8 @@ class LearnerSettings:
     ``max_rounds``/``step_size``/``patience`` describe the boosting budget: the
     model is grown until ``patience`` rounds pass without a lower validation log
     loss, or until ``max_rounds``.  ``max_depth=5`` gives at most 32 leaves, the
-    closest depth-wise tree to a 31-leaf tree.
+    closest depth-wise tree to a 31-leaf tree.  ``first_chunk`` is the first round
+    budget of the search for the stopping round: it changes the cost, not the model.
     """
 
     max_rounds: int = 20000
@@ -61,14 +62,6 @@ class LearnerSettings:
     first_chunk: int = 1000
 
 
-# The same boosting budget in tenfold steps: learning rate 0.1 with patience 50
-# and a 2,000-round cap applies the shrinkage of rate 0.01 with patience 500 and
-# a 20,000-round cap in a tenth of the rounds, each round being several Spark
-# jobs in MLlib.  ``first_chunk`` is only the first round budget of the search
-# for the stopping round; it changes the cost, never the model.
-QUICK_LEARNER = LearnerSettings(max_rounds=2000, step_size=0.1, patience=50, max_bins=64, first_chunk=700)
-
-
 @dataclass(frozen=True)
 class Preset:
     """Column roles and constants for one impression data set."""

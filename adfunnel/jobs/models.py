@@ -1,9 +1,8 @@
 """Model jobs: the feature pipeline, boosted-tree training and the prediction files.
 
-These jobs train with :data:`adfunnel.config.QUICK_LEARNER`, the reference
-boosting budget in tenfold steps (rate 0.1, patience 50, at most 2,000 rounds);
-pass ``learner=LearnerSettings()`` for rate 0.01, patience 500 and 20,000
-rounds.
+These jobs train at rate 0.01 with patience 500 and at most 20,000 rounds.  Every
+round is several Spark jobs, so a model that keeps improving takes hours; pass
+another ``learner`` for a shorter search.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.config import PRESET, QUICK_LEARNER, LearnerSettings
+from adfunnel.config import PRESET, LearnerSettings
 from adfunnel.jobs.common import dataset, filled_labelled, filled_scoring
 from adfunnel.operators.funnel import as_predictions, calibrated, stage_product
 from adfunnel.operators.metrics import auc as exact_auc
@@ -57,7 +56,7 @@ def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
     return data.rows.select(P.id_col, "split", "label", finite_array(data.features).alias("features"))
 
 
-def gbt_score(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def gbt_score(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Boosted trees on zero-filled raw features; one install probability per distinct scoring id."""
     lab = filled_labelled(spark, base)
     feats = feature_columns(lab, P.install_col, [*P.excluded, P.click_col, P.shard_col, P.arrival_col])
@@ -75,14 +74,14 @@ def _single(spark: SparkSession, base: str, learner: LearnerSettings, fit_on: st
     return funnel.single_stage(lab, sco, codes, learner, P, fit_on=fit_on)
 
 
-def gbt_validation_curve(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def gbt_validation_curve(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Day-66 log loss and AUC after every boosting round of the single-stage model, up to the rounds trained."""
     stage = _single(spark, base, learner)
     valid = assemble(stage.dataset.split("validation"), stage.dataset.features, keep=["label"])
     return round_metrics(stage.trained.full, valid, rounds=stage.trained.rounds_trained)
 
 
-def gbt_early_stopping(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def gbt_early_stopping(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Best round by day-66 log loss, its loss, the rounds a patient trainer ran and the final model's AUC."""
     stage = _single(spark, base, learner)
     t = stage.trained
@@ -93,7 +92,7 @@ def gbt_early_stopping(spark: SparkSession, base: str, learner: LearnerSettings
     )
 
 
-def single_stage(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def single_stage(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Single-stage install model: writes the prediction file and a day-66 report; returns the file read back."""
     stage = _single(spark, base, learner)
     root = work_dir(spark, "single_stage")
@@ -101,14 +100,14 @@ def single_stage(spark: SparkSession, base: str, learner: LearnerSettings = QUIC
     return _write(stage.predictions, root, "predictions")
 
 
-def stage1_engaged_model(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def stage1_engaged_model(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Stage 1: probability that each scoring impression is clicked or installed; writes the stage-1 file."""
     lab, sco, codes = _inputs(spark, base)
     stage = funnel.engagement_stage(lab, sco, codes, learner, P)
     return _write(stage.predictions, work_dir(spark, "stage1"), "stage1")
 
 
-def stage2_install_given_engaged(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def stage2_install_given_engaged(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Stage 2: install probability given engagement for every scoring impression; writes the stage-2 file."""
     lab, sco, codes = _inputs(spark, base)
     stage = funnel.conversion_stage(lab, sco, codes, learner, P)
@@ -127,17 +126,17 @@ def _funnel(spark: SparkSession, base: str, learner: LearnerSettings, stage1_tar
     return _write(final, root, "final")
 
 
-def two_stage(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def two_stage(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Engagement model x install-given-engagement model, joined on RowId and calibrated with w = 0.958."""
     return _funnel(spark, base, learner, "engaged", P.calibration_w, "two_stage")
 
 
-def two_stage_as_written(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def two_stage_as_written(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """The funnel with installs as stage 1's target too: P(install) x P(install | engaged), uncalibrated."""
     return _funnel(spark, base, learner, P.install_col, None, "two_stage_as_written")
 
 
-def validation_metrics(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def validation_metrics(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Honest day-66 AUC and log loss: encoders fitted on training days only; with the constant predictor's loss."""
     stage = _single(spark, base, learner, fit_on="train")
     rows = stage.dataset.rows
@@ -156,7 +155,7 @@ def validation_metrics(spark: SparkSession, base: str, learner: LearnerSettings
     )
 
 
-def model_feature_importance(spark: SparkSession, base: str, learner: LearnerSettings = QUICK_LEARNER) -> DataFrame:
+def model_feature_importance(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Each of the single-stage model's features with its share of the trees' split gain (shares sum to 1)."""
     stage = _single(spark, base, learner)
     weights = stage.trained.model.featureImportances.toArray().tolist()

@@ -32,12 +32,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adfunnel.functions import div
 from adfunnel.operators.joins import DEFAULT_BROADCAST_ROWS, Lookup
+from adfunnel.session import materialize
 
 STATISTICS = ("mean", "mode", "median", "var", "skewness", "kurtosis")
 # the statistics that can be 0/0 (undefined) and so may need imputation
@@ -97,16 +98,16 @@ def smoothed_rate(successes: Column, trials: Column, prior: Column, min_count: i
     return statistic("mean", alpha, beta)
 
 
-def target_counts(df: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """(key_column, category, successes, trials) for every key in one scan and one shuffle.
+def target_counts(df: DataFrame, keys: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
+    """(key_column, category, *by, successes, trials) for every key in one scan and one shuffle.
 
     ``successes`` sums the target and ``trials`` counts its non-NULL values.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("long").alias("category")) for k in keys])
     )
-    exploded = df.select(pairs.alias("_kc"), F.col(target).alias("_y")).select("_kc.*", "_y")
-    return exploded.groupBy("key_column", "category").agg(
+    exploded = df.select(*by, pairs.alias("_kc"), F.col(target).alias("_y")).select(*by, "_kc.*", "_y")
+    return exploded.groupBy("key_column", "category", *by).agg(
         F.sum("_y").cast("long").alias("successes"), F.count("_y").alias("trials")
     )
 
@@ -176,13 +177,28 @@ class BetaEncoderModel:
             }
         )
 
-    def with_posterior(self, df: DataFrame, key: str) -> DataFrame:
+    def attach_others(self, df: DataFrame, key: str, others: DataFrame, group_col: str) -> DataFrame:
+        """Like :meth:`attach`, with the counts and the prior (``_prior``) of the other groups."""
+        table = others.where(F.col("key_column") == key).select(
+            F.col("category").alias(key), group_col, F.col("successes").alias(f"_{key}_succ"), F.col("trials").alias(f"_{key}_trials")
+        )
+        joined = Lookup(table, self.max_broadcast_rows).join(df, on=[key, group_col], how="left")
+        seen = F.coalesce(F.col(f"_{key}_trials") > 0, F.lit(False))
+        return joined.withColumns(
+            {
+                f"_{key}_succ": F.when(seen, F.col(f"_{key}_succ").cast("double")).otherwise(F.col("_prior")),
+                f"_{key}_trials": F.when(seen, F.col(f"_{key}_trials").cast("double")).otherwise(F.lit(1.0)),
+            }
+        )
+
+    def with_posterior(self, df: DataFrame, key: str, prior: Column | None = None) -> DataFrame:
         """Append ``_{key}_alpha``, ``_{key}_beta`` and their sum ``_{key}_s`` from the attached counts.
 
         Materialising them as columns keeps each statistic's expression small
         (the IEEE division refers to its operands several times).
         """
-        alpha, beta = posterior(F.col(f"_{key}_succ"), F.col(f"_{key}_trials"), F.lit(self.prior), self.min_count)
+        prior = F.lit(self.prior) if prior is None else prior
+        alpha, beta = posterior(F.col(f"_{key}_succ"), F.col(f"_{key}_trials"), prior, self.min_count)
         out = df.withColumns({f"_{key}_alpha": alpha, f"_{key}_beta": beta})
         return out.withColumn(f"_{key}_s", F.col(f"_{key}_alpha") + F.col(f"_{key}_beta"))
 
@@ -222,6 +238,29 @@ class BetaEncoderModel:
             new_cols += list(enc)
         return out.select(*df.columns, *new_cols)
 
+    def transform_fitted(self, df: DataFrame, target: str, group_col: str, stats: Sequence[str], fills: dict[str, float]) -> DataFrame:
+        """Encode the very rows the model was fitted on, each from the rows of the other groups only.
+
+        A row's own label, and those of its copies in the same group, thus never
+        reach its features.  Counts per group are subtracted from the totals; a
+        category seen in no other group counts as unseen, and with a single
+        group nothing is known and the encodings are NULL.
+        """
+        own = materialize(target_counts(df, self.keys, target, by=[group_col]), "group_counts")
+        same = Window.partitionBy("key_column", "category")
+        others = own.withColumns({c: F.sum(c).over(same) - F.col(c) for c in ("successes", "trials")})
+        groups = own.where(F.col("key_column") == self.keys[0]).groupBy(group_col).agg(F.sum("successes").alias("_wins"), F.sum("trials").alias("_trials"))
+        total = groups.agg(F.sum("_wins").alias("wins"), F.sum("_trials").alias("trials")).first()
+        priors = groups.select(group_col, div(F.lit(total["wins"]) - F.col("_wins"), F.lit(total["trials"]) - F.col("_trials")).alias("_prior"))
+        out = Lookup(priors, self.max_broadcast_rows).join(df, on=group_col, how="left")
+        new_cols: list[str] = []
+        for key in self.keys:
+            out = self.with_posterior(self.attach_others(out, key, others, group_col), key, F.col("_prior"))
+            enc = self.encode_columns(key, stats)
+            out = out.withColumns({c: F.coalesce(e, F.lit(fills[c])) if fills.get(c) is not None else e for c, e in enc.items()})
+            new_cols += list(enc)
+        return out.select(*df.columns, *new_cols)
+
     def imputation_medians(self, df: DataFrame, keys: Sequence[str], stats: Sequence[str]) -> dict[str, float]:
         """Per output column, the median of its defined values over the rows of ``df``.
 

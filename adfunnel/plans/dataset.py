@@ -36,13 +36,17 @@ def cross_lookups(dictionaries: DataFrame, preset: Preset = PRESET) -> dict[str,
     return {name: dictionary_lookup(dictionary_entries(dictionaries, name), f"{name}_key", name) for name in preset.crosses}
 
 
+def clean_rows(df: DataFrame, preset: Preset = PRESET) -> DataFrame:
+    """Zero fill and quantize."""
+    filled = fill_missing(df, [preset.id_col, *preset.feature_cols, *[c for c in preset.labels if c in df.columns]])
+    return quantize(filled, preset.steps)
+
+
 def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET,
                  lookups: dict[str, Lookup] | None = None) -> DataFrame:
     """Zero fill, quantize, day of week and crossed codes (-1 when the dictionary lacks the key)."""
     lookups = lookups or cross_lookups(dictionaries, preset)
-    out = fill_missing(df, [preset.id_col, *preset.feature_cols, *[c for c in preset.labels if c in df.columns]])
-    out = quantize(out, preset.steps)
-    out = add_day_cycle(out, preset.day_col, preset.cycle_col, preset.cycle_period)
+    out = add_day_cycle(clean_rows(df, preset), preset.day_col, preset.cycle_col, preset.cycle_period)
     out = add_cross_keys(out, preset.crosses)
     for name in preset.crosses:
         out = encode_cross(out, f"{name}_key", lookups[name], name)
@@ -50,7 +54,7 @@ def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET
 
 
 def fit_shard_stats(rows: DataFrame, preset: Preset = PRESET) -> PairStats:
-    """Statistics of the per-file pairs, grouped by (delivery file, key)."""
+    """Statistics of the per-file pairs, grouped by (delivery file, key); clean rows are enough."""
     return PairStats.fit(rows, preset.shard_pairs, scope=[preset.shard_col], medians=_medians(preset, preset.shard_pairs))
 
 
@@ -63,7 +67,7 @@ def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET
     (delivery file, key).
     """
     rows = row_features(df, dictionaries, preset, lookups)
-    return fit_shard_stats(rows, preset).apply(rows)
+    return fit_shard_stats(clean_rows(df, preset), preset).apply(rows)
 
 
 def prepared_columns(preset: Preset = PRESET) -> list[str]:
@@ -126,9 +130,9 @@ def build_dataset(
     ``target`` is the encoder's and model's label (``is_installed`` by
     default; it may be a column the hook adds).  ``hook`` is applied to the
     prepared labelled rows only, before encoding.  ``fit_on="train"`` fits the
-    encoder on training days only (neither validation nor scoring day), so
-    validation labels never shape their own features; ``"all"`` fits on every
-    labelled row.
+    encoder on training days only (neither validation nor scoring day) and
+    encodes a training row from the other training days, so no label shapes
+    its own row's features; ``"all"`` fits on every labelled row.
     """
     target = target or preset.install_col
     if fit_on not in ("all", "train"):
@@ -139,14 +143,20 @@ def build_dataset(
         lab = hook(lab)
     lab = materialize(lab, "prepared_labelled")
     sco_rows = row_features(scoring, dictionaries, preset, lookups)
-    sco_shard = fit_shard_stats(sco_rows, preset)
+    sco_shard = fit_shard_stats(clean_rows(scoring, preset), preset)
     sco = materialize(sco_shard.apply(sco_rows), "prepared_scoring")
     fit_rows = lab
     if fit_on == "train":
         day = F.col(preset.day_col)
         fit_rows = lab.where((day != preset.validation_day) & (day != preset.scoring_day))
     encoder = BetaTargetEncoder(preset.beta_keys, target, preset.min_count).fit(fit_rows)
-    lab_enc = encoder.transform(lab, preset.beta_stats)
+    if fit_on == "train":
+        fills = encoder.imputation_medians(lab, encoder.keys, preset.beta_stats)
+        held_out = lab.where(day.isin(preset.validation_day, preset.scoring_day))
+        lab_enc = stack(encoder.transform_fitted(fit_rows, target, preset.day_col, preset.beta_stats, fills),
+                        encoder.transform(held_out, preset.beta_stats, fills=fills))
+    else:
+        lab_enc = encoder.transform(lab, preset.beta_stats)
     sco_fills = encoder.imputation_medians(sco, encoder.keys, preset.beta_stats)
     sco_enc = encoder.transform(sco, preset.beta_stats, fills=sco_fills)
     # the global statistics need only keys and measures, read from the written prepared rows

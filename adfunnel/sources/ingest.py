@@ -78,7 +78,8 @@ def dedupe_for_write(df: DataFrame, cluster: Sequence[str]) -> DataFrame:
 
 def new_version() -> str:
     """A run folder name that sorts after every earlier one."""
-    return f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{time.time_ns() % 10**9:09d}_{uuid.uuid4().hex[:8]}"
+    seconds, fraction = divmod(time.time_ns(), 10**9)  # one reading of the clock, so both parts belong together
+    return f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}_{fraction:09d}_{uuid.uuid4().hex[:8]}"
 
 
 RUNS_LOG = "_runs"

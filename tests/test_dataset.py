@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from adfunnel.config import PRESET as P
+from adfunnel.operators.beta import BetaTargetEncoder
 from adfunnel.plans.dataset import build_dataset, prepare_rows, prepared_columns
 from adfunnel.sources.tables import DataSet
 
@@ -31,3 +32,19 @@ def test_build_dataset_shape_and_state(spark, small_base):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert all((u is None and v is None) or u == v or abs(u - v) <= 1e-9 * max(1.0, abs(u)) for u, v in zip(x, y))
+
+
+def test_fitted_rows_are_encoded_from_other_days(spark):
+    rows = [(1, 7, 1), (1, 7, 1), (1, 8, 0), (2, 7, 0), (2, 9, 1), (3, 8, 1), (3, 8, 0), (3, 7, 0)]
+    df = spark.createDataFrame(rows, "day int, k long, y int")
+    encoder = BetaTargetEncoder(["k"], "y", 2).fit(df)
+    got = sorted((r.day, r.k, r.y, round(r.k_mean, 9)) for r in encoder.transform_fitted(df, "y", "day", ["mean"], {}).collect())
+
+    def mean(day, k):
+        others = [r for r in rows if r[0] != day]
+        prior = sum(r[2] for r in others) / len(others)
+        labels = [r[2] for r in others if r[1] == k]
+        n, trials = (sum(labels), len(labels)) if labels else (prior, 1)
+        return (prior * max(2 - trials, 0) + n) / max(trials, 2)
+
+    assert got == sorted((d, k, y, round(mean(d, k), 9)) for d, k, y in rows)
