@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 # A block is closed at this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
-# Distinct blank-separated chunks whose ids a worker remembers; the memory is emptied when it is full.
+# Distinct blank-separated chunks whose ids a worker remembers.  When so many are new, those not met since the last time are forgotten.
 CACHED_CHUNKS = 400_000
 
 
@@ -87,16 +87,24 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a control token's name in a text is ordinary text
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.cache: dict[str, np.ndarray] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str, dtype: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
-        known = self.cache
-        if len(known) >= CACHED_CHUNKS:
-            known.clear()
-        new = list({c for c in chunks if c not in known})
+        if len(self.recent) >= CACHED_CHUNKS:
+            self.recent, self.older = {}, self.recent
+        known, older = self.recent, self.older
+        new = []
+        for chunk in set(chunks).difference(known):
+            if chunk in older:
+                known[chunk] = older[chunk]
+            else:
+                new.append(chunk)
+        number = {"<u2": "H", "<u4": "I"}[dtype]
         for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[chunk] = np.array(found.ids, dtype=dtype).tobytes()
+            ids = found.ids
+            known[chunk] = struct.pack(f"<{len(ids)}{number}", *ids)
         return b"".join([known[c] for c in chunks])
 
 
