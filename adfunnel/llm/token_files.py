@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 1 << 20
 # Distinct blank-separated chunks whose ids a worker remembers.  When so many are new, those not met since the last time are forgotten.
 CACHED_CHUNKS = 400_000
+# Marks that the tokenizer separates from a letter or digit before them.
+MARKS = ",.!?:;#$%&*"
 
 
 class EliasFano:
@@ -78,7 +80,7 @@ class EliasFano:
 
 
 class ChunkTokenizer:
-    """Ids from a tokenizer that never joins text across a blank or line feed; each distinct chunk is encoded once."""
+    """Ids from a tokenizer that drops case and never joins text across a blank, a line feed or a word's end; each distinct word is encoded once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -94,19 +96,30 @@ class ChunkTokenizer:
         chunks = text.replace("\n", " ").split(" ")
         if len(self.recent) >= CACHED_CHUNKS:
             self.recent, self.older = {}, self.recent
-        known, older = self.recent, self.older
+        known = self.recent
+        parts = {chunk: self._parts(chunk) for chunk in set(chunks).difference(known)}
         new = []
-        for chunk in set(chunks).difference(known):
-            if chunk in older:
-                known[chunk] = older[chunk]
+        for part in {p for pair in parts.values() for p in pair}.difference(known):
+            if part in self.older:
+                known[part] = self.older[part]
             else:
-                new.append(chunk)
+                new.append(part)
         number = {"<u2": "H", "<u4": "I"}[dtype]
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
-            known[chunk] = struct.pack(f"<{len(ids)}{number}", *ids)
+            known[part] = struct.pack(f"<{len(ids)}{number}", *ids)
+        for chunk, (word, marks) in parts.items():
+            known[chunk] = known[word] + known[marks]
         return b"".join([known[c] for c in chunks])
 
+    @staticmethod
+    def _parts(chunk: str) -> tuple[str, str]:
+        """A chunk's word and the marks after it, which are encoded apart; case is dropped where only ASCII has it."""
+        word = chunk.rstrip(MARKS)
+        if not word[-1:].isalnum():
+            word = chunk
+        return word.lower() if word.isascii() else word, chunk[len(word) :]
+
 
 @lru_cache(2)
 def load(path: str) -> ChunkTokenizer:
