@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -116,7 +117,7 @@ class ChunkTokenizer:
     def _parts(chunk: str) -> tuple[str, str]:
         """A chunk's word and the marks after it, which are encoded apart; case is dropped where only ASCII has it."""
         word = chunk.rstrip(MARKS)
-        if not word[-1:].isalnum():
+        if not unicodedata.normalize("NFC", word[-1:]).lower()[-1:].isalnum():  # a few letters turn into a letter and an accent
             word = chunk
         return word.lower() if word.isascii() else word, chunk[len(word) :]
 

@@ -29,7 +29,7 @@ def test_chunks_encode_as_the_whole_text():
     rng = random.Random(3)
     whole = Tokenizer.from_file(default_tokenizer())
     whole.encode_special_tokens = True
-    parts = ["It's", " ", "\n", "  ", "\t", "ÉÀ", "é", "́", "12", "<|endoftext|>", "'ll", "\x1c", "ΟΔΟΣ", "　", "...", "word", "WORD", "!?", "$", ".'", "½", "İ"]
+    parts = ["It's", " ", "\n", "  ", "\t", "ÉÀ", "é", "́", "12", "<|endoftext|>", "'ll", "\x1c", "ΟΔΟΣ", "　", "...", "word", "WORD", "!?", "$", ".'", "½", "İ", "\u0958"]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
         got = np.frombuffer(load(default_tokenizer()).encode(text, "<u2"), "<u2").tolist()
