@@ -11,7 +11,7 @@ from adfunnel.operators.funnel import as_predictions, calibrated, stage_product
 from adfunnel.operators.rows import with_lists
 from adfunnel.session import join_path, work_dir
 from adfunnel.sources.schemas import impressions_schema
-from adfunnel.sources.tsv import read_predictions, read_tsv, write_predictions, write_tsv
+from adfunnel.sources.tsv import read_deliveries, read_predictions, read_tsv, write_deliveries, write_predictions, write_tsv
 
 P = PRESET
 
@@ -30,6 +30,14 @@ def tsv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return with_lists(back, P, keep=(*P.labels, P.shard_col, P.arrival_col))
 
 
+def shard_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Lay labelled impressions out as a folder of delivery files and read it as one table that keeps each row's file."""
+    path = work_dir(spark, "deliveries")
+    write_deliveries(dataset(spark, base).labelled(), path, P.shard_col)
+    back = read_deliveries(spark, path, impressions_schema(P, labelled=True), P.shard_col)
+    return with_lists(back, P, keep=(*P.labels, P.shard_col, P.arrival_col))
+
+
 def prediction_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write stage-2 predictions in the submission format and read them back."""
     shaped = as_predictions(_stage(spark, base, 2), "RowId", "is_installed")

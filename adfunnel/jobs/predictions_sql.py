@@ -23,6 +23,9 @@ SELECT f_0, f_1, {_CODES} AS codes, {_NUMBERS} AS numbers, is_clicked, is_instal
 FROM impressions
 """
 
+# the same rows, whichever way they are laid out in files
+SHARD_SCAN_SQL = TSV_ROUNDTRIP_SQL
+
 PREDICTION_ROUNDTRIP_SQL = """
 SELECT RowId, 0::INTEGER AS is_clicked, is_installed FROM stage_scores WHERE stage = 2
 """

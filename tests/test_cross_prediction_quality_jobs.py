@@ -11,6 +11,7 @@ CASES = [
     (crosses.fit_cross_dictionary, crosses_sql.FIT_CROSS_DICTIONARY_SQL, ["dictionary", "cross_key"]),
     (crosses.dictionary_coverage, crosses_sql.DICTIONARY_COVERAGE_SQL, ["dictionary", "split"]),
     (predictions.tsv_roundtrip, predictions_sql.TSV_ROUNDTRIP_SQL, None),
+    (predictions.shard_scan, predictions_sql.SHARD_SCAN_SQL, None),
     (predictions.prediction_roundtrip, predictions_sql.PREDICTION_ROUNDTRIP_SQL, None),
     (predictions.stage_product, predictions_sql.STAGE_PRODUCT_SQL, ["RowId"]),
     (predictions.calibrate, predictions_sql.CALIBRATE_SQL, ["RowId"]),

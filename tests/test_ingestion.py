@@ -32,7 +32,7 @@ def _odd_rows(spark):
         {**good, "f_0": 2, "f_1": 67},
         {**good, "f_0": 3, "is_installed": 2},
         {**good, "f_0": 4, "f_1": None},
-        {**good, "f_0": 5, "f_1": 45, "f_54": float("nan")},
+        {**good, "f_0": 5, "f_1": 45, "f_54": float("nan"), "f_55": -0.0},
     ]
     return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema)
 
@@ -48,4 +48,4 @@ def test_quarantine_and_rerun(spark):
     assert any(os.path.isdir(os.path.join(root, "impressions", r, "f_1=50")) for r in runs)
     table2, _ = ingestion.ingest_labelled(df, root)
     assert table2.count() == 2
-    assert table2.where(F.isnan("f_54")).count() == 1
+    assert [str(r.f_55) for r in table2.where(F.isnan("f_54")).collect()] == ["-0.0"]
