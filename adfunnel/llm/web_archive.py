@@ -27,6 +27,8 @@ GAP = "\r\n\r\n"  # ends a header, and follows every record
 RANGE_BYTES = 32 << 20
 HEADER_BYTES = 1 << 20  # a longer header is no header
 READ_BYTES = 4 << 20
+# Ranges are read by a task each up to this many tasks; beyond it tasks read several.
+READ_TASKS = 20_000
 # Repeated pages are looked up by broadcast up to this many (about 100 bytes each); beyond it all pages are shuffled by digest.
 BROADCAST_REPEATED = 500_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -192,9 +194,11 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
     begins = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
     ranges = materialize(files.select("path", "length", begins.alias("begin")).withColumn("end", F.least("length", F.col("begin") + range_bytes)), "archive_ranges")
-    spread = ranges.repartition("path", "begin")
+    # a number of tasks of its own: by the size of its rows, which only name ranges, Spark would join them all into one task
+    tasks = min(max(ranges.count(), 1), READ_TASKS)
+    spread = ranges.repartition(tasks, "path", "begin")
     links = materialize(spread.mapInPandas(scan, "path string, place long, exit long"), "archive_links")
     starts = _range_starts(links, ranges, files)
     begin = F.col("place") - F.col("place") % range_bytes
     placed = starts.withColumn("begin", begin).join(ranges, ["path", "begin"]).groupBy("path", "begin", "end").agg(F.min("place").alias("place"))
-    return placed.repartition("path", "begin").mapInPandas(parse, schema)
+    return placed.repartition(tasks, "path", "begin").mapInPandas(parse, schema)
