@@ -24,7 +24,7 @@ _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 # What is looked for.  Where two kinds could start at one place, the earlier one is taken.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,24}",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z.])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
@@ -34,7 +34,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of this holds nothing to look for.
-HINT = rf"@|[0-9]{{2}}|[0-9]\.[0-9]|(?:{_TITLE})\.? \p{{Lu}}"
+HINT = rf"@|[0-9]{{2}}|[0-9]\.[0-9]|{PATTERNS['secret']}|(?:{_TITLE})\.? \p{{Lu}}"
 
 SYLLABLES = {"latin": "ba de fi go la me ni ro sa te vi lo ma ne ri to", "cyrillic": "ба де фи го ла ме ни ро са те ви ло ма не ри то"}
 ENDINGS = {"latin": {"m": "rd", "f": "lina", "x": "n", "surname": "nfeld"}, "cyrillic": {"m": "слав", "f": "лина", "x": "н", "surname": "енко"}}
@@ -61,7 +61,7 @@ def _parts(value: Column) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     numbers = reduce(lambda other, kind: F.when(whole(PATTERNS[kind]), F.array(part(kind, _digits(value), value))).otherwise(other), ("citizen", "phone", "card"), F.array(part(None, F.lit(""), value)))
     return (F.when(value.contains("@"), F.array(part("email", F.lower(value), value)))
-            .when(value.rlike("^[0-9a-f]{32,64}$"), F.array(part("secret", value, value)))
+            .when(value.rlike("^[0-9A-Fa-f]{32,64}$"), F.array(part("secret", F.lower(value), value)))
             .when(whole(PATTERNS["ip"]), F.array(part("ip", value, value)))
             .when(value.rlike(rf"^(?:{_TITLE})\.? "), person).otherwise(numbers))
 
@@ -125,10 +125,12 @@ def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 
 def _in_form_of(text: Column, kind: Column, surrogate: Column) -> Column:
-    """A surrogate number written with the punctuation of ``text``; other surrogates as they are."""
+    """A surrogate number written with the punctuation of ``text``, a secret in its case; other surrogates as they are."""
     place = lambda i: F.char_length(_digits(F.substr(text, F.lit(1), i + 1)))
     filled = F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr(surrogate, place(i), F.lit(1))).otherwise(c))
-    return F.when(kind.isNull(), text).when(kind.isin("phone", "card", "citizen"), F.array_join(filled, "")).otherwise(surrogate)
+    cased = F.transform(F.split(surrogate, ""), lambda c, i: F.when(F.substr(text, i + 1, F.lit(1)).rlike("[A-F]"), F.upper(c)).otherwise(c))
+    secret = F.when(text == F.lower(text), surrogate).when(text == F.upper(text), F.upper(surrogate)).otherwise(F.array_join(cased, ""))
+    return F.when(kind.isNull(), text).when(kind.isin("phone", "card", "citizen"), F.array_join(filled, "")).when(kind == "secret", secret).otherwise(surrogate)
 
 
 def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -34,6 +34,13 @@ def test_equal_values_stay_equal_across_documents_and_punctuation(docs_of):
     assert out[4] == f"{out[3]} {out[3]}"
 
 
+def test_secrets_in_any_case(docs_of):
+    secret = "a1b2c3d4e5f6a7b8" * 2  # made up, without two neighbouring digits
+    out = replaced(docs_of([(1, secret), (2, f'TOKEN = "{secret.upper()}"'), (3, secret.capitalize())]))
+    assert re.fullmatch("[0-9a-f]{32}", out[1]) and out[1] != secret
+    assert out[2] == f'TOKEN = "{out[1].upper()}"' and out[3].lower() == out[1]
+
+
 def test_different_values_stay_different_in_a_narrow_form(spark):
     values = [("email", f"{a}{d}@site.com") for a in "abcdefgh" for d in range(10)] + [("ip", f"10.0.{i}.{j}") for i in range(20) for j in range(20)]
     values += [("m latin", f"name{i}") for i in range(1500)]
