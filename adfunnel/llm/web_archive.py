@@ -25,7 +25,6 @@ from adfunnel.session import materialize
 MAGIC = b"WARC/1.0\r\n"
 GAP = "\r\n\r\n"  # ends a header, and follows every record
 RANGE_BYTES = 32 << 20
-HEADER_BYTES = 1 << 20  # a longer header is no header
 READ_BYTES = 4 << 20
 # Ranges are read by a task each up to this many tasks; beyond it tasks read several.
 READ_TASKS = 20_000
@@ -88,14 +87,15 @@ def _fields(head: bytes) -> dict[str, str] | None:
 
 def _record_at(file: BinaryIO, at: int, ready: bytes = b"") -> tuple[dict[str, str], int, int] | None:
     """(fields, start of the block, start of the next record) of the record at ``at``; ``ready``: bytes known to stand there."""
-    head = ready
-    while (end := head.find(GAP.encode())) < 0 and len(head) < HEADER_BYTES:
+    head, seen = bytearray(ready), 0
+    while (end := head.find(GAP.encode(), seen)) < 0:
+        seen = max(0, len(head) - len(GAP) + 1)
         file.seek(at + len(head))
-        more = file.read(1 << 12)
-        if not more:
-            return None
+        more = file.read(min(max(len(head), 1 << 12), READ_BYTES))
         head += more
-    if end < 0 or not head.startswith(MAGIC) or (fields := _fields(head[:end])) is None:
+        if not more or not head.startswith(MAGIC):
+            return None
+    if not head.startswith(MAGIC) or (fields := _fields(bytes(head[:end]))) is None:
         return None
     block = at + end + len(GAP)
     return fields, block, block + int(fields["content-length"]) + len(GAP)
@@ -104,15 +104,17 @@ def _record_at(file: BinaryIO, at: int, ready: bytes = b"") -> tuple[dict[str, s
 def candidate_exits(file: BinaryIO, begin: int, end: int) -> list[tuple[int, int]]:
     """(place, exit) of what looks like a record in [begin, end): the first place at or after ``end`` that its chain of records reaches."""
     found: list[tuple[int, int]] = []
-    at, keep = begin, b""
+    at, keep, header_end = begin, b"", begin
     while at < end:
         file.seek(at)
         data = keep + file.read(min(READ_BYTES, end + len(MAGIC) - 1 - at))
         base = at - len(keep)
         for m in re.finditer(re.escape(MAGIC), data):
             place = base + m.start()
-            if place < end and (record := _record_at(file, place, data[m.start() : m.start() + (1 << 12)])):
+            # a true record follows a gap, so none starts inside what looks like a header
+            if header_end <= place < end and (record := _record_at(file, place, data[m.start() : m.start() + (1 << 12)])):
                 found.append((place, record[2]))
+                header_end = record[1]
         at += READ_BYTES
         keep = data[-(len(MAGIC) - 1) :]
     exits: dict[int, int] = {}
@@ -126,7 +128,9 @@ def candidate_exits(file: BinaryIO, begin: int, end: int) -> list[tuple[int, int
 
 def records_from(file: BinaryIO, begin: int, end: int) -> Iterator[tuple]:
     """The records that start in [begin, end), one after another from a true start."""
-    while begin < end and (record := _record_at(file, begin)):
+    while begin < end:
+        if (record := _record_at(file, begin)) is None:
+            raise ValueError(f"no record can be read at {begin}, where one has to start")
         fields, block, following = record
         file.seek(block)
         left, http, digest, size = following - len(GAP) - block, b"", hashlib.sha1(), None

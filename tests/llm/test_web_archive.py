@@ -1,9 +1,10 @@
 import base64
 import hashlib
+import io
 
 import pytest
 
-from adfunnel.llm.web_archive import read_archives, write_archives
+from adfunnel.llm.web_archive import read_archives, records_from, write_archives
 from adfunnel.session import work_dir
 
 # made-up pages that imitate the start of a record, alone, with a length, and as a whole record
@@ -39,3 +40,18 @@ def test_null_ids_repeated_rows_extra_columns_and_no_rows(spark):
     path = work_dir(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_archives(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("range_bytes", [1 << 25, 300_000])
+def test_a_very_long_url_hides_no_page(spark, range_bytes):
+    pages = [(1, "http://a/", "<p>a"), (2, "data:," + "x" * 1_500_000, "<p>b"), (3, "http://c/", "<p>c")]
+    path = work_dir(spark, "archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    assert sorted((r.page_id, len(r.url)) for r in read_archives(spark, path, range_bytes).collect()) == [(i, len(url)) for i, url, _ in pages]
+
+
+def test_a_broken_record_is_an_error():
+    record = b"WARC/1.0\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    for broken in (b"WARC/1.0\r\nContent-Le", b"WARC/1.0\r\nX: y\r\n\r\n", b"something else"):  # corrupted on purpose
+        with pytest.raises(ValueError, match=f"at {len(record)},"):
+            list(records_from(io.BytesIO(record + broken), 0, len(record + broken)))
