@@ -30,12 +30,16 @@ ENDS_BEFORE = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 
 # Gains for content, in units of log-odds; an element counts for all blocks within it.
 ELEMENT_GAIN = {"article": 4.0, "main": 3.0, "nav": -12.0, "menu": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "dialog": -12.0, "header": -12.0}
-HINT_GAIN = -12.0  # class, id or role names a part that is not the article
-HINTS = re.compile(r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menus?|breadcrumbs?|side-?bar|widget|related|recommend\w*|footer|masthead|comments?|"
-                   r"disqus|repl(?:y|ies)|cookies?|consent|notices?|popup|modal|newsletter|subscribe|social|share|sharing|login|search|pagination|pager|"
-                   r"complementary|contentinfo|alert|header)(?![a-z])")
+HINT_GAIN = -4.0  # class, id or role names a part that is not the article; an article element within it or long text outweighs that
+_HINT = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav(?:bar|igation)?|menus?|breadcrumbs?|side-?bar|widgets?|related|recommend\w*|footer|masthead|comments?|"
+         r"disqus|repl(?:y|ies)|cookies?|consent|notices?|popup|modal|newsletter|subscribe|social|share|sharing|login|search|pagination|pager|"
+         r"complementary|contentinfo|alert|header)")
+# Words that may stand beside a hint in a name: others, as in with-sidebar or post-header, name something else.
+_BESIDE = (r"(?:top|bottom|left|right|main|primary|secondary|site|page|global|sub|sticky|mobile|list|items?|links?|buttons?|icons?|bar|box|form|area|section|block|"
+           r"container|wrap(?:per)?|inner|outer|slot|unit|posts?(?=[-_]?$)|articles?(?=[-_]?$)|stories|thread|[0-9]+)")
+HINTS = re.compile(rf"(?<!\S)(?:{_BESIDE}[-_]+)*{_HINT}(?:[-_]+(?:{_HINT}|{_BESIDE}))*(?!\S)")
 HINTS_FOR_CONTENT = re.compile(r"(?<![a-z])(?:article-?body|post-?(?:body|content)|entry-?content|story-?body|main-?content)(?![a-z])")
-BIAS, PER_WORD, MOST_WORDS, LINK_SHARE = -0.5, 0.08, 30, -4.0
+BIAS, PER_WORD, MOST_WORDS, LINK_SHARE = -0.5, 0.08, 60, -4.0
 NEXT_TO, SAME_PARENT = 1.5, 1.0
 
 
@@ -88,7 +92,7 @@ class BlockParser(HTMLParser):
         if HINTS_FOR_CONTENT.search(names):
             gain += ELEMENT_GAIN["main"]
         elif tag not in ("html", "body", "article", "main") and HINTS.search(names) and not (tag == "header" and up.in_article):
-            gain += HINT_GAIN
+            gain += HINT_GAIN - max(up.gain, 0.0)  # what an article around it gains does not count here
         new = Element(tag, up.gain + gain, up.depth + 1, up, up.in_article or tag in ("article", "main"))
         if tag not in VOID:
             self.element = new

@@ -37,6 +37,20 @@ def test_pages(html, text):
     assert extract_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "elementor-widget elementor-widget-text-editor"])
+def test_layout_names_cost_nothing(name):
+    assert extract_text(f"<div class='{name}'><p>{LONG}</p></div>") == LONG
+    assert extract_text(f"<article><div class=post-header><h1>Title</h1></div><div class='{name}'><p>{LONG}</p></div></article>") == f"Title\n{LONG}"
+
+
+def test_long_text_and_articles_outweigh_a_hint():
+    text = " ".join([LONG] * 5)
+    assert extract_text(f"<div class=widget><p>{text}</p></div>") == text
+    assert extract_text(f"<div class=sidebar><article><p>{LONG} {LONG}</p><p>{LONG}</p></article></div>") == f"{LONG} {LONG}\n{LONG}"
+    assert extract_text(f"<main><article><p>{LONG}</p><div class=comments><p>{LONG}</p></div></article></main>") == LONG
+    assert extract_text(f"<div class=sidebar><p><a href=/>{text}</a></p></div>") == ""
+
+
 def test_very_long_page():
     html = "<article>" + f"<p>{LONG}</p><p>x</p>" * 20_000 + "</article>"
     assert extract_text(html).count("\n") == 39_999
