@@ -18,7 +18,8 @@ from adfunnel.llm.expressions import let
 from adfunnel.session import materialize
 
 TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "господин"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа"], "x": ["Dr", "Prof"]}
-_NAME = r"\p{Lu}[\p{L}'-]+"
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?!s?(?!\p{L})))+"  # without a possessive ending
+_INITIALS = r"(?:\p{Lu}\. )*"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 
 # What is looked for.  Where two kinds could start at one place, the earlier one is taken.
@@ -30,7 +31,7 @@ PATTERNS = {
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
              r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])",
     "citizen": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
+    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_INITIALS}{_NAME}(?: {_INITIALS}{_NAME})*",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of this holds nothing to look for.
@@ -54,10 +55,10 @@ def _parts(value: Column) -> Column:
     gender = reduce(lambda other, g: F.when(title.isin(TITLES[g]), g).otherwise(other), ("m", "f"), F.lit("x"))
     script = lambda name: F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     name = lambda n, sort: part(F.concat(sort, F.lit(" "), script(n)), F.lower(n), n)
-    first, last = F.get(words, F.lit(1)), F.element_at(words, -1)
-    gap, given = part(None, F.lit(""), F.lit(" ")), name(first, gender)
-    start = part(None, F.lit(""), F.get(words, F.lit(0)))
-    person = F.when(F.size(words) > 2, F.array(start, gap, given, gap, name(last, F.lit("surname")))).otherwise(F.array(start, gap, name(last, F.lit("surname"))))
+    gap, start = part(None, F.lit(""), F.lit(" ")), part(None, F.lit(""), F.get(words, F.lit(0)))
+    sort = lambda n: F.when(n.endswith("."), F.lit(None)).otherwise(gender)  # initials stay
+    given = F.flatten(F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), lambda n: F.array(gap, name(n, sort(n)))))
+    person = F.concat(F.array(start), given, F.array(gap, name(F.element_at(words, -1), F.lit("surname"))))
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     numbers = reduce(lambda other, kind: F.when(whole(PATTERNS[kind]), F.array(part(kind, _digits(value), value))).otherwise(other), ("citizen", "phone", "card"), F.array(part(None, F.lit(""), value)))
     return (F.when(value.contains("@"), F.array(part("email", F.lower(value), value)))
@@ -133,11 +134,22 @@ def _in_form_of(text: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind.isNull(), text).when(kind.isin("phone", "card", "citizen"), F.array_join(filled, "")).when(kind == "secret", secret).otherwise(surrogate)
 
 
+def _with_names(text: Column, names: Column) -> Column:
+    """(text, n): a text with every mention of ``names`` replaced, and their number; ``names``: (order, name, surrogate), longer names first."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.transform(names, lambda n: n["name"]), "|"), F.lit(r")(?!\p{L})"))
+    instead = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.get(F.filter(names, lambda n: n["name"] == found), F.lit(0))["surrogate"])
+    joined = lambda new: F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    replaced = let(instead, lambda new: F.struct(joined(new).alias("text"), F.size(new).alias("n")))
+    return F.when(F.exists(names, lambda n: F.contains(text, n["name"])), replaced).otherwise(F.struct(text.alias("text"), F.lit(0).alias("n")))
+
+
 def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """(row, text, n_replaced) for every document: its columns as they were, and its text with surrogates.
 
     ``key`` is the secret that surrogates depend on.  NULL and empty texts, and texts
     without personal data, are returned unchanged.  Repeated rows get equal results.
+    A person is recognised by a title; the names found so are replaced wherever else
+    they stand in the same document.
     """
     found = F.when(F.col(text_col).rlike(HINT), F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.coalesce(found, F.array().cast("array<string>")).alias("found"))
@@ -148,12 +160,15 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
     parts = lists.select("found", F.posexplode("found").alias("at", "whole"))
     parts = parts.select("found", "at", F.posexplode(_parts(F.col("whole"))).alias("piece", "part")).select("found", "at", "piece", "part.*")
     chosen = choose_surrogates(parts.where("kind is not null").select("kind", "value").distinct(), key)
-    written = parts.join(chosen, ["kind", "value"], "left").select("found", F.struct("at", "piece", _in_form_of(F.col("text"), F.col("kind"), F.col("surrogate")).alias("text")).alias("part"))
-    in_order = F.array_sort(F.collect_list("part"))
-    instead = written.groupBy("found").agg(in_order.alias("parts"))
-
-    between = F.split("text", ANY, -1)
-    pieces = F.transform(between, lambda text, i: F.struct(i.alias("at"), F.lit(-1).alias("piece"), text.alias("text")))
-    text = F.array_join(F.transform(F.array_sort(F.concat(pieces, "parts")), lambda p: p["text"]), "")
-    replaced = private.join(instead, "found").select("row", text.alias("text"), F.size("found").cast("long").alias("n_replaced"))
+    new = _in_form_of(F.col("text"), F.col("kind"), F.col("surrogate"))
+    is_name = F.col("kind").rlike("latin$|cyrillic$")
+    order = F.struct((-F.char_length("text")).alias("length"), (~F.col("kind").startswith("surname")).alias("given"), F.col("kind"))
+    name = F.when(is_name, F.struct(order.alias("order"), F.col("text").alias("name"), F.col("surrogate")))
+    written = parts.join(chosen, ["kind", "value"], "left").select("found", F.struct("at", "piece", new.alias("text"), F.lit(0).alias("n")).alias("part"), name.alias("name"))
+    instead = written.groupBy("found").agg(F.collect_list("part").alias("parts"), F.array_sort(F.collect_set("name")).alias("names"))
+
+    between = F.transform(F.split("text", ANY, -1), lambda text, i: let(_with_names(text, F.col("names")), lambda t: F.struct(i.alias("at"), F.lit(-1).alias("piece"), t["text"].alias("text"), t["n"].alias("n"))))
+    joined = let(F.array_sort(F.concat(between, "parts")), lambda all_parts: F.struct(
+        F.array_join(F.transform(all_parts, lambda p: p["text"]), "").alias("text"), F.aggregate(all_parts, F.lit(0), lambda n, p: n + p["n"]).alias("n")))
+    replaced = private.join(instead, "found").select("row", "found", joined.alias("new")).select("row", F.col("new.text").alias("text"), (F.size("found") + F.col("new.n")).cast("long").alias("n_replaced"))
     return rows.where(F.size("found") == 0).select("row", "text", F.lit(0).cast("long").alias("n_replaced")).union(replaced)

@@ -41,6 +41,16 @@ def test_secrets_in_any_case(docs_of):
     assert out[2] == f'TOKEN = "{out[1].upper()}"' and out[3].lower() == out[1]
 
 
+def test_all_names_of_a_person_and_later_mentions(docs_of):
+    docs = docs_of([(1, "Dr. John Adam Smith came. Later Smith left, and Smith's dog, not Smithson. Adam!"), (2, "Smith without a title"), (3, "Prof. J. R. O'Brien's car. O'Brien")])
+    result = {r.row.doc_id: r for r in replace_private_data(docs, "k").collect()}
+    names = re.fullmatch(r"Dr\. (\w+) (\w+) (\w+) came\. Later (\w+) left, and (\w+)'s dog, not Smithson\. (\w+)!", result[1].text).groups()
+    assert names[2] == names[3] == names[4] != "Smith" and names[1] == names[5] != "Adam" and names[0] != "John"
+    assert result[1].n_replaced == 4 and result[2].text == "Smith without a title"
+    first, again = re.fullmatch(r"Prof\. J\. R\. (\w+)'s car\. (\w+)", result[3].text).groups()
+    assert first == again
+
+
 def test_different_values_stay_different_in_a_narrow_form(spark):
     values = [("email", f"{a}{d}@site.com") for a in "abcdefgh" for d in range(10)] + [("ip", f"10.0.{i}.{j}") for i in range(20) for j in range(20)]
     values += [("m latin", f"name{i}") for i in range(1500)]
