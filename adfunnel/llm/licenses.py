@@ -3,8 +3,9 @@
 License texts are found by diagonal voting.  Every run of a few neighbouring words is
 hashed and joined to the places at which the known texts hold it.  Matches with the
 same offset between document and known text lie on one diagonal; edits move a copy to
-neighbouring diagonals, which are merged.  A span with enough votes is then verified
-word by word.
+neighbouring diagonals, which are merged.  Longer insertions split a copy in parts,
+which are joined if they follow each other in document and known text.  What has enough
+votes is then verified word by word.
 """
 
 from __future__ import annotations
@@ -63,22 +64,28 @@ def _places(words: Column, phrase: str) -> Column:
 
 
 def license_spans(keyed: DataFrame, templates: DataFrame) -> DataFrame:
-    """(key, label, first, last, votes) of each likely copy; ``keyed``: (key, words), ``templates``: (label, words).
+    """(key, label, spans, votes) of each likely copy, ``spans`` being its parts as (first, last); ``keyed``: (key, words), ``templates``: (label, words).
 
     Rows with equal keys must hold equal words.  ``votes`` is the share of the
-    template's runs that the span holds.
+    template's runs that the parts hold.
     """
     grams = lambda: F.posexplode(rolling(F.col("words"), GRAM_WORDS, F.xxhash64, "bigint"))
     known = templates.select("label", (F.size("words") - GRAM_WORDS + 1).alias("runs"), grams().alias("known_at", "gram"))
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
     met = keyed.select("key", grams().alias("at", "gram")).join(known, "gram").select("key", "label", "runs", "at", "known_at", (F.col("at") - F.col("known_at")).alias("diagonal"))
-    votes = met.distinct().groupBy("key", "label", "runs", "diagonal").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"))
+    votes = met.distinct().groupBy("key", "label", "runs", "diagonal").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.min("known_at").alias("known_first"), F.max("known_at").alias("known_last"), F.count("*").alias("n"))
     in_order = Window.partitionBy("key", "label").orderBy("diagonal")
     opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > NEIGHBOURING, F.lit(True))
     copies = votes.withColumn("copy", opens.cast("int")).withColumn("copy", F.sum("copy").over(in_order))
-    merged = copies.groupBy("key", "label", "copy", "runs").agg(F.min("first").alias("first"), (F.max("last") + GRAM_WORDS - 1).alias("last"), F.sum("n").alias("n"))
-    return merged.select("key", "label", "first", "last", F.least(F.lit(1.0), F.col("n") / F.col("runs")).alias("votes")).where(F.col("votes") >= MIN_VOTES)
+    ends = [F.min("first").alias("first"), F.max("last").alias("last"), F.min("known_first").alias("known_first"), F.max("known_last").alias("known_last")]
+    parts = copies.groupBy("key", "label", "copy", "runs").agg(*ends, F.sum("n").alias("n")).where("n > 1")  # a single run may be chance, and would part what belongs together
+    in_order = Window.partitionBy("key", "label").orderBy("first", "last", "copy")
+    follows = (F.col("first") > F.lag("last").over(in_order)) & (F.col("known_first") > F.lag("known_last").over(in_order))
+    joined = parts.withColumn("opens", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("whole", F.sum("opens").over(in_order))
+    span = F.struct("first", (F.col("last") + GRAM_WORDS - 1).alias("last"))
+    merged = joined.groupBy("key", "label", "whole", "runs").agg(F.array_sort(F.collect_list(span)).alias("spans"), F.sum("n").alias("n"))
+    return merged.select("key", "label", "spans", F.least(F.lit(1.0), F.col("n") / F.col("runs")).alias("votes")).where(F.col("votes") >= MIN_VOTES)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -87,17 +94,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_places`` counts the places of license names, ``first_word`` and ``last_word`` are
     the smallest and largest (NULL if there are none), and ``named`` their labels.
     ``labels`` adds those of verified license texts.  ``score`` is 1 with a name, else the
-    largest share of a known text's distinct words in a verified span, else 0.  NULL and
+    largest share of a known text's distinct words in a verified copy, else 0.  NULL and
     empty texts have no words; repeated rows each get their own result.
     """
     key = F.struct(F.col(id_col).cast("string").alias("id"), F.xxhash64(text_col).alias("text"), F.octet_length(text_col).alias("size"))
     rows = docs.select(F.col(id_col).alias("id"), key.alias("key"), _words(F.col(text_col)).alias("words"))
     known = docs.sparkSession.createDataFrame(list(templates.items()), "label string, text string").select("label", _words(F.col("text")).alias("words"))
     spans = license_spans(rows.select("key", "words"), known).join(F.broadcast(known.select("label", F.array_distinct("words").alias("wanted"))), "label")
-    likely = materialize(spans.groupBy("key").agg(F.collect_set(F.struct("label", "first", "last", "wanted")).alias("spans")), "license_spans")
+    likely = materialize(spans.groupBy("key").agg(F.collect_set(F.struct("label", F.col("spans").alias("parts"), "wanted")).alias("spans")), "license_spans")
     likely = F.broadcast(likely) if likely.count() <= BROADCAST_ROWS else likely
 
-    share = lambda words, s: F.size(F.array_intersect(s["wanted"], F.slice(words, s["first"] + 1, s["last"] - s["first"] + 1))) / F.size(s["wanted"])
+    held = lambda words, s: F.flatten(F.transform(s["parts"], lambda p: F.slice(words, p["first"] + 1, p["last"] - p["first"] + 1)))
+    share = lambda words, s: F.size(F.array_intersect(s["wanted"], held(words, s))) / F.size(s["wanted"])
     verified = F.filter(F.transform("spans", lambda s: F.struct(s["label"].alias("label"), share(F.col("words"), s).alias("share"))), lambda s: s["share"] >= MIN_WORDS)
     places = F.array(*[F.struct(F.lit(label).alias("label"), _places(F.col("words"), phrase).alias("at")) for phrase, label in phrases.items()])
     joined = rows.join(likely.withColumnRenamed("key", "likely_key"), F.col("key").eqNullSafe(F.col("likely_key")), "left")

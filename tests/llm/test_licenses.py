@@ -40,6 +40,17 @@ def test_license_texts_are_found_despite_edits(spark, docs_of):
     assert got == sorted([*want, (None, labels[0], True, ""), (0, labels[0], True, "")], key=str)
 
 
+def test_an_insertion_does_not_hide_a_license_text(docs_of):
+    rows = []
+    for label, text in TEMPLATES.items():
+        words = text.replace("General Public", "Common").split()
+        half = len(words) // 2
+        rows.append((len(rows), " ".join(words[:half] + ["page", "footer"] * 10 + words[half:])))
+        rows.append((len(rows), " ".join(words[half:] + ["page", "footer"] * 10)))
+    got = {r.id: r.labels for r in scan_licenses(docs_of(rows)).collect()}
+    assert [got[i] for i in range(len(rows))] == [x for label in TEMPLATES for x in (label, "")]
+
+
 def test_empty_table_and_clashing_columns(spark, docs_of):
     assert scan_licenses(docs_of([])).count() == 0
     clash = spark.createDataFrame([(1, "The MIT license", "x", "y")], "doc_id long, text string, key string, words string")
