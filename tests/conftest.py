@@ -10,6 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 TABLES = ("impressions", "score_impressions", "cross_codes", "stage_scores")
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -26,13 +27,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def base() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def base(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_base() -> str:
-    return os.path.join(data_root(), "sf0.001")
+def small_base(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")

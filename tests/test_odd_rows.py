@@ -75,10 +75,8 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def odd_base():
-    from conftest import data_root
-
-    return os.path.join(data_root(), "odd")
+def odd_base(data_root):
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture(scope="module")
