@@ -46,20 +46,19 @@ class LearnerSettings:
 
     ``max_rounds``/``step_size``/``patience`` describe the boosting budget: the
     model is grown until ``patience`` rounds pass without a lower validation log
-    loss, or until ``max_rounds``.  ``max_depth=5`` gives at most 32 leaves, the
-    closest depth-wise tree to a 31-leaf tree.  ``first_chunk`` is the first round
-    budget of the search for the stopping round: it changes the cost, not the model.
+    loss, or until ``max_rounds``.  Training learns from at most about
+    ``max_fit_rows`` labelled rows and stops by as many held-out ones.
     """
 
     max_rounds: int = 20000
     step_size: float = 0.01
     patience: int = 500  # rounds without a lower validation log loss before stopping
-    max_depth: int = 5
-    max_bins: int = 255
+    max_leaves: int = 31
+    min_leaf_rows: int = 20
+    max_bins: int = 64
     feature_fraction: float = 0.8
-    subsample: float = 1.0
+    max_fit_rows: int = 200_000
     seed: int = 605
-    first_chunk: int = 1000
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,6 @@
 """Model jobs: the feature pipeline, boosted-tree training and the prediction files.
 
-These jobs train at rate 0.01 with patience 500 and at most 20,000 rounds.  Every
-round is several Spark jobs, so a model that keeps improving takes hours; pass
+These jobs train at rate 0.01 with patience 500 and at most 20,000 rounds; pass
 another ``learner`` for a shorter search.
 """
 
@@ -19,6 +18,7 @@ from adfunnel.operators.rows import feature_columns, stack
 from adfunnel.plans import funnel
 from adfunnel.plans.dataset import build_dataset as build_feature_dataset
 from adfunnel.plans.dataset import prepare_rows as prepare
+from adfunnel.plans.dataset import write_prepared
 from adfunnel.plans.model import assemble, finite_array, round_metrics, score, train_with_patience
 from adfunnel.session import join_path, work_dir
 from adfunnel.sources.tsv import read_predictions, write_predictions
@@ -78,7 +78,7 @@ def gbt_validation_curve(spark: SparkSession, base: str, learner: LearnerSetting
     """Day-66 log loss and AUC after every boosting round of the single-stage model, up to the rounds trained."""
     stage = _single(spark, base, learner)
     valid = assemble(stage.dataset.split("validation"), stage.dataset.features, keep=["label"])
-    return round_metrics(stage.trained.full, valid, rounds=stage.trained.rounds_trained)
+    return round_metrics(stage.trained.full, valid)
 
 
 def gbt_early_stopping(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
@@ -102,15 +102,13 @@ def single_stage(spark: SparkSession, base: str, learner: LearnerSettings = P.le
 
 def stage1_engaged_model(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Stage 1: probability that each scoring impression is clicked or installed; writes the stage-1 file."""
-    lab, sco, codes = _inputs(spark, base)
-    stage = funnel.engagement_stage(lab, sco, codes, learner, P)
+    stage = funnel.engagement_stage(write_prepared(*_inputs(spark, base), P), learner, P)
     return _write(stage.predictions, work_dir(spark, "stage1"), "stage1")
 
 
 def stage2_install_given_engaged(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Stage 2: install probability given engagement for every scoring impression; writes the stage-2 file."""
-    lab, sco, codes = _inputs(spark, base)
-    stage = funnel.conversion_stage(lab, sco, codes, learner, P)
+    stage = funnel.conversion_stage(write_prepared(*_inputs(spark, base), P), learner, P)
     return _write(stage.predictions, work_dir(spark, "stage2"), "stage2")
 
 
@@ -158,6 +156,6 @@ def validation_metrics(spark: SparkSession, base: str, learner: LearnerSettings
 def model_feature_importance(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Each of the single-stage model's features with its share of the trees' split gain (shares sum to 1)."""
     stage = _single(spark, base, learner)
-    weights = stage.trained.model.featureImportances.toArray().tolist()
+    weights = stage.trained.model.importance(len(stage.dataset.features)).tolist()
     rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(stage.dataset.features, weights))]
     return spark.createDataFrame(rows, "position int, feature string, importance double")

@@ -116,6 +116,25 @@ def feature_list(columns: Sequence[str], preset: Preset, extra_excluded: Sequenc
     return [c for c in columns if c not in drop]
 
 
+@dataclass
+class PreparedRows:
+    """Labelled and scoring rows with their prepared columns, written once; several models can share them."""
+
+    labelled: DataFrame
+    scoring: DataFrame
+    dictionaries: DataFrame
+    scoring_shard_stats: PairStats
+
+
+def write_prepared(labelled: DataFrame, scoring: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET) -> PreparedRows:
+    """:func:`prepare_rows` for both inputs, written to the shared work folder."""
+    lookups = cross_lookups(dictionaries, preset)
+    lab = materialize(prepare_rows(labelled, dictionaries, preset, lookups), "prepared_labelled")
+    sco_shard = fit_shard_stats(clean_rows(scoring, preset), preset)
+    sco = materialize(sco_shard.apply(row_features(scoring, dictionaries, preset, lookups)), "prepared_scoring")
+    return PreparedRows(lab, sco, dictionaries, sco_shard)
+
+
 def build_dataset(
     labelled: DataFrame,
     scoring: DataFrame,
@@ -125,7 +144,18 @@ def build_dataset(
     hook: Callable[[DataFrame], DataFrame] | None = None,
     fit_on: str = "all",
 ) -> Dataset:
-    """Prepared rows, Beta encodings, global group features, split and column selection.
+    """Prepared rows, Beta encodings, global group features, split and column selection; see :func:`encode_prepared`."""
+    return encode_prepared(write_prepared(labelled, scoring, dictionaries, preset), preset, target, hook, fit_on)
+
+
+def encode_prepared(
+    prepared: PreparedRows,
+    preset: Preset = PRESET,
+    target: str | None = None,
+    hook: Callable[[DataFrame], DataFrame] | None = None,
+    fit_on: str = "all",
+) -> Dataset:
+    """Beta encodings, global group features, split and column selection over prepared rows.
 
     ``target`` is the encoder's and model's label (``is_installed`` by
     default; it may be a column the hook adds).  ``hook`` is applied to the
@@ -137,14 +167,9 @@ def build_dataset(
     target = target or preset.install_col
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
-    lookups = cross_lookups(dictionaries, preset)
-    lab = prepare_rows(labelled, dictionaries, preset, lookups)
+    lab, sco, sco_shard = prepared.labelled, prepared.scoring, prepared.scoring_shard_stats
     if hook is not None:
         lab = hook(lab)
-    lab = materialize(lab, "prepared_labelled")
-    sco_rows = row_features(scoring, dictionaries, preset, lookups)
-    sco_shard = fit_shard_stats(clean_rows(scoring, preset), preset)
-    sco = materialize(sco_shard.apply(sco_rows), "prepared_scoring")
     fit_rows = lab
     if fit_on == "train":
         day = F.col(preset.day_col)
@@ -165,5 +190,5 @@ def build_dataset(
     both = split_by_day(both, preset.day_col, preset.validation_day, preset.scoring_day)
     features = feature_list(both.columns, preset, extra_excluded=[target])
     rows = both.select(preset.id_col, "split", F.col(target).cast("double").alias("label"), *features)
-    state = FittedFeatures(dictionaries, sco_shard, encoder, sco_fills, global_stats, features, preset)
+    state = FittedFeatures(prepared.dictionaries, sco_shard, encoder, sco_fills, global_stats, features, preset)
     return Dataset(rows, features, "label", encoder, state)

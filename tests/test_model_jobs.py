@@ -6,7 +6,7 @@ from adfunnel.config import LearnerSettings
 from adfunnel.jobs import models
 from adfunnel.sources.tables import DataSet
 
-SMALL = LearnerSettings(step_size=0.3, max_rounds=30, patience=5, max_bins=32, first_chunk=10)
+SMALL = LearnerSettings(step_size=0.3, max_rounds=30, patience=5, max_bins=32)
 
 
 def test_feature_importance_shares(spark, small_base):
