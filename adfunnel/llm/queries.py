@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import byte_bpe, decontamination, licenses, page_text, quality_rules, simhash, surrogates, token_files, toxicity, web_archive
+from adfunnel.llm import (
+    byte_bpe,
+    decontamination,
+    filter_audit,
+    licenses,
+    page_text,
+    quality_rules,
+    sharding,
+    simhash,
+    surrogates,
+    token_files,
+    toxicity,
+    web_archive,
+)
 from adfunnel.session import work_dir
 from adfunnel.sources.tables import table_path
 
@@ -95,3 +108,15 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Each document's quality statistics, with the verdict of fixed limits and of rules learned from labels."""
     judged = quality_rules.judge(_read(spark, base, "documents"), _read(spark, base, "labels"))
     return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five text filters removes, per language, order of the filters and step."""
+    audit = filter_audit.audit_filters(_read(spark, base, "documents"), _read(spark, base, "labels"))
+    return audit.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's place in eight shards of nearly equal size."""
+    dealt = sharding.deal_into_shards(_read(spark, base, "documents"), shards=8)
+    return dealt.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
