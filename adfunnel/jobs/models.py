@@ -19,8 +19,9 @@ from adfunnel.plans import funnel
 from adfunnel.plans.dataset import build_dataset as build_feature_dataset
 from adfunnel.plans.dataset import prepare_rows as prepare
 from adfunnel.plans.dataset import write_prepared
+from adfunnel.plans.ensemble import blend_models, compare_models
 from adfunnel.plans.model import assemble, finite_array, round_metrics, score, train_with_patience
-from adfunnel.session import join_path, work_dir
+from adfunnel.session import join_path, materialize, work_dir
 from adfunnel.sources.tsv import read_predictions, write_predictions
 
 P = PRESET
@@ -153,6 +154,22 @@ def validation_metrics(spark: SparkSession, base: str, learner: LearnerSettings
     )
 
 
+def model_comparison(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
+    """Day-66 AUC and log loss of the constant, single-stage, two-stage and calibrated two-stage predictions."""
+    return compare_models(*_inputs(spark, base), learner, P)
+
+
+def ensemble_submission(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
+    """Boosted trees blended with a neural network: writes a report and the prediction file, returns both members' scores."""
+    blend = blend_models(*_inputs(spark, base), learner, P)
+    root = work_dir(spark, "ensemble")
+    blend.report.write.parquet(join_path(root, "validation_report"))
+    scores = materialize(blend.predictions, "ensemble_scores")
+    written = _write(as_predictions(scores, P.id_col, "score"), root, "predictions")
+    members = scores.select(F.col(P.id_col).alias("RowId"), "tree_score", "network_score")
+    return written.join(members, "RowId").withColumn("tree_weight", F.lit(blend.tree_weight))
+
+
 def model_feature_importance(spark: SparkSession, base: str, learner: LearnerSettings = P.learner) -> DataFrame:
     """Each of the single-stage model's features with its share of the trees' split gain (shares sum to 1)."""
     stage = _single(spark, base, learner)

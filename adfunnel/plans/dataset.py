@@ -154,6 +154,7 @@ def encode_prepared(
     target: str | None = None,
     hook: Callable[[DataFrame], DataFrame] | None = None,
     fit_on: str = "all",
+    evaluate: bool = False,
 ) -> Dataset:
     """Beta encodings, global group features, split and column selection over prepared rows.
 
@@ -162,7 +163,9 @@ def encode_prepared(
     prepared labelled rows only, before encoding.  ``fit_on="train"`` fits the
     encoder on training days only (neither validation nor scoring day) and
     encodes a training row from the other training days, so no label shapes
-    its own row's features; ``"all"`` fits on every labelled row.
+    its own row's features; ``"all"`` fits on every labelled row.  With
+    ``evaluate``, every validation-day row, also one that the hook drops, appears
+    once more in the split ``evaluation``; nothing is fitted on these.
     """
     target = target or preset.install_col
     if fit_on not in ("all", "train"):
@@ -188,6 +191,11 @@ def encode_prepared(
     global_stats = PairStats.fit(stack(lab, sco), preset.global_pairs, medians=_medians(preset, preset.global_pairs))
     both = global_stats.apply(stack(lab_enc, sco_enc))
     both = split_by_day(both, preset.day_col, preset.validation_day, preset.scoring_day)
+    if evaluate:
+        day_rows = prepared.labelled.where(F.col(preset.day_col) == preset.validation_day)
+        fills = encoder.imputation_medians(day_rows, encoder.keys, preset.beta_stats)
+        extra = global_stats.apply(encoder.transform(day_rows, preset.beta_stats, fills=fills))
+        both = both.unionByName(extra.withColumn("split", F.lit("evaluation")), allowMissingColumns=True)
     features = feature_list(both.columns, preset, extra_excluded=[target])
     rows = both.select(preset.id_col, "split", F.col(target).cast("double").alias("label"), *features)
     state = FittedFeatures(prepared.dictionaries, sco_shard, encoder, sco_fills, global_stats, features, preset)
