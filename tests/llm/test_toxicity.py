@@ -2,7 +2,9 @@
 
 import random
 
-from adfunnel.llm.toxicity import fit_toxicity, score_toxicity
+import numpy as np
+
+from adfunnel.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity, train_machine
 
 
 def _texts(n):
@@ -34,3 +36,22 @@ def test_without_labels_the_score_is_zero(spark, docs_of):
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.score for r in score_toxicity(docs, model).collect()] == [0.0, 0.0]
     assert score_toxicity(docs_of([]), model).count() == 0
+
+
+def test_what_two_words_mean_together_is_learned():
+    rng = np.random.default_rng(5)
+    pairs = rng.integers(0, 2, (2500, 2))
+    texts = [np.unique([10 + a, 20 + b, *rng.integers(100, 400, 8)]) for a, b in pairs]
+    label = (pairs[:, 0] == pairs[:, 1]).astype(float)
+    model = train_machine(texts[:2000], label[:2000], ToxicitySettings(hash_bits=9))
+    assert ((model.margins(texts[2000:]) > 0) == label[2000:]).mean() > 0.9
+
+
+def test_margins_equal_the_sum_over_all_pairs():
+    rng = np.random.default_rng(6)
+    model = ToxicityModel(0.5, 0.3, rng.random(16) + 0.1, rng.normal(size=16), rng.normal(size=(16, 3)))
+    texts = [np.array([], dtype=int), np.array([4]), np.array([1, 5, 9, 15])]
+    for text, margin in zip(texts, model.margins(texts)):
+        value = model.strength[text] / np.sqrt((model.strength[text] ** 2).sum()) if len(text) else []
+        pairs = sum(model.factors[text[i]] @ model.factors[text[j]] * value[i] * value[j] for i in range(len(text)) for j in range(i))
+        assert np.isclose(margin, 0.3 + sum(model.weight[text] * value) + pairs)
