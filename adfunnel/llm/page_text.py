@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose text is never shown as text.
-HIDDEN = frozenset("head script style template noscript svg math iframe object canvas audio video select textarea button option datalist".split())
+HIDDEN = frozenset("head title script style template noscript svg annotation annotation-xml iframe object canvas audio video select textarea button option datalist".split())
+# What a page's head can hold; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head html".split())
 # Elements that start and end a block.
 BLOCKS = frozenset("html body article main section div nav header footer aside form fieldset dialog menu h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd table caption "
                    "thead tbody tfoot tr blockquote pre figure figcaption address details summary hr center".split())
@@ -40,6 +42,8 @@ _BESIDE = (r"(?:top|bottom|left|right|main|primary|secondary|site|page|global|su
 HINTS = re.compile(rf"(?<!\S)(?:{_BESIDE}[-_]+)*{_HINT}(?:[-_]+(?:{_HINT}|{_BESIDE}))*(?!\S)")
 HINTS_FOR_CONTENT = re.compile(r"(?<![a-z])(?:article-?body|post-?(?:body|content)|entry-?content|story-?body|main-?content)(?![a-z])")
 BIAS, PER_WORD, MOST_WORDS, LINK_SHARE = -0.5, 0.08, 60, -4.0
+# From this gain on a block speaks for itself: all that its neighbours can take is less than its gain.
+OWN_TEXT = 0.5
 NEXT_TO, SAME_PARENT = 1.5, 1.0
 
 
@@ -70,7 +74,7 @@ class BlockParser(HTMLParser):
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden and tag == "body":  # the head was not closed
+        if tag == "body" or (self.hidden == ["head"] and tag not in IN_HEAD):  # the head was not closed
             self.hidden.clear()
         if tag in HIDDEN or self.hidden:
             if tag in HIDDEN:
@@ -115,6 +119,8 @@ class BlockParser(HTMLParser):
         self.blocks.append(Block(self.element))
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.blocks[-1].text.append(data)
             self.blocks[-1].linked += self.links * len(data)
@@ -141,31 +147,56 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
                 del near[j][i]
                 waiting.append(j)
             near[i] = {}
-    # maximum flow over the rest: shortest paths from what the source still gives to what the sink still takes
     open_nodes = [i for i, s in enumerate(side) if s is None]
+    reached = _maximum_flow(gains, near, open_nodes)
+    return [i in reached if s is None else s for i, s in enumerate(side)]
+
+
+def _maximum_flow(gains: list[float], near: list[dict[int, float]], nodes: list[int]) -> dict[int, int]:
+    """Send all flow that fits from positive to negative gains; returns the nodes that the source still reaches.
+
+    Every turn measures distances from the source once, and then fills all
+    shortest paths (Dinic's algorithm).
+    """
+    least = 1e-9
+    ways = {i: list(near[i]) for i in nodes}
     while True:
-        before = {i: -1 for i in open_nodes if gains[i] > 1e-9}
-        queue, last = deque(before), None
-        while queue and last is None:
+        level = {i: 0 for i in nodes if gains[i] > least}
+        queue, ends = deque(level), False
+        while queue:
             i = queue.popleft()
-            for j, capacity in near[i].items():
-                if capacity > 1e-9 and j not in before:
-                    before[j] = i
-                    if gains[j] < -1e-9:
-                        last = j
-                        break
+            for j in ways[i]:
+                if j not in level and near[i][j] > least:
+                    level[j] = level[i] + 1
+                    ends = ends or gains[j] < -least
                     queue.append(j)
-        if last is None:
-            return [i in before if s is None else s for i, s in enumerate(side)]
-        path = [last]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        flow = min(gains[path[-1]], -gains[last], *(near[a][b] for b, a in zip(path, path[1:])))
-        gains[path[-1]] -= flow
-        gains[last] += flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+        if not ends:
+            return level
+        tried = dict.fromkeys(level, 0)
+        for source in [i for i, distance in level.items() if distance == 0]:
+            path = [source]
+            while path and gains[source] > least:
+                i = path[-1]
+                if gains[i] < -least:
+                    flow = min(gains[source], -gains[i], *(near[a][b] for a, b in zip(path, path[1:])))
+                    gains[source] -= flow
+                    gains[i] += flow
+                    for a, b in zip(path, path[1:]):
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    # go on from the first edge that is full now
+                    full = next((k for k, (a, b) in enumerate(zip(path, path[1:])) if near[a][b] <= least), len(path) - 1)
+                    del path[full + 1 :]
+                elif tried[i] < len(ways[i]):
+                    j = ways[i][tried[i]]
+                    if near[i][j] > least and level.get(j) == level[i] + 1:
+                        path.append(j)
+                    else:
+                        tried[i] += 1
+                else:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
 
 
 def _distance(a: Element, b: Element) -> int:
@@ -196,6 +227,12 @@ def extract_text(html: str | None) -> str:
         if parent in latest:
             edges.append((latest[parent], i, SAME_PARENT))
         latest[parent] = i
+    charged = [0.0] * len(gains)
+    for i, j, capacity in edges:
+        charged[i] += capacity
+        charged[j] += capacity
+    share = [min(1.0, 0.9 * g / c) if g >= OWN_TEXT and c else 1.0 for g, c in zip(gains, charged)]
+    edges = [(i, j, capacity * min(share[i], share[j])) for i, j, capacity in edges]
     return "\n".join(text for (_, text), content in zip(blocks, minimum_cut(gains, edges)) if content)
 
 

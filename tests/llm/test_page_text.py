@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import pytest
 
@@ -31,7 +32,10 @@ def test_cut_is_the_cheapest_of_all_labellings():
     (f"<header>{LONG}</header><main><p>{LONG}</p><aside>{LONG}</aside><form>{LONG}</form><p>a\n  b&nbsp;c</p></main>", f"{LONG}\na b c"),
     (f"<div class='top-menu'><p>{LONG}</div><div id=content><p>{LONG}</p><p>Short one.</p><p>{LONG}</p></div><div class=comments><p>{LONG}</div>", f"{LONG}\nShort one.\n{LONG}"),
     (f"<article><header><h1>Title</h1></header><p>{LONG}</p><section class='comment-list'><p>{LONG}</p></section></article>", f"Title\n{LONG}"),
-    (f"<article><p>{LONG} &am", f"{LONG} &am"), (f"<head><body><article><p>{LONG}", LONG), (f"<!-- ad --><div class=ad>{LONG}</div><article>{LONG}", LONG),
+    (f"<article><p>{LONG} &am", f"{LONG} &am"), (f"<head><body><article><p>{LONG}", LONG), (f"<h1>A heading</h1><p>{LONG}</p><p>See <a href=/>the archive</a></p>", f"A heading\n{LONG}"),
+    (f"<head><title>T</title><p>{LONG}", LONG), (f"<head><title>T</title><meta name=a>{LONG}", LONG),
+    (f"<article><p>{LONG} <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math></p></article>", f"{LONG} x=1"),
+    (f"<!-- ad --><div class=ad>{LONG}</div><article>{LONG}", LONG),
 ])
 def test_pages(html, text):
     assert extract_text(html) == text
@@ -51,6 +55,15 @@ def test_long_text_and_articles_outweigh_a_hint():
     assert extract_text(f"<div class=sidebar><p><a href=/>{text}</a></p></div>") == ""
 
 
+def test_many_undecided_blocks_end_soon():
+    rng = random.Random(4)
+    start = time.time()
+    extract_text("".join(f"<p>{'word ' * rng.randrange(1, 13)}<a>{'link ' * rng.randrange(4)}</a></p>" for _ in range(40_000)))
+    gains = [rng.uniform(-1, 1) for _ in range(40_000)]
+    minimum_cut(gains, [(i, i + step, 0.7) for step in (1, 2) for i in range(40_000 - step)])
+    assert time.time() - start < 30
+
+
 def test_very_long_page():
     html = "<article>" + f"<p>{LONG}</p><p>x</p>" * 20_000 + "</article>"
     assert extract_text(html).count("\n") == 39_999
