@@ -17,6 +17,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 # Pieces whose ids a worker remembers; the memory is emptied when it is full.
 CACHED_PIECES = 100_000
+# Bytes from which on a piece's pairs are kept in a heap.
+LONG_PIECE = 200
 # Documents whose results a worker holds at once.
 RESULT_ROWS = 500
 
@@ -122,6 +125,8 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece: neighbours whose union has the lowest rank are merged, leftmost first, until none can be."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > LONG_PIECE:
+        return _merge_long(piece, ranks)
     edges = list(range(len(piece) + 1))
     unknown = len(ranks) + 1
     pair = [ranks.get(piece[i : i + 2], unknown) for i in range(len(piece) - 1)]
@@ -135,6 +140,28 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[a:b]] for a, b in zip(edges, edges[1:])]
 
 
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """As :func:`merge_pairs`, with candidates in a heap, so that the time grows little faster than the piece."""
+    size = len(piece)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+    heap = [(ranks[pair], i, i + 1, i + 2) for i in range(size - 1) if (pair := piece[i : i + 2]) in ranks]
+    heapify(heap)
+    while heap:
+        _, start, middle, end = heappop(heap)
+        if ends[start] != middle or middle >= size or ends[middle] != end:
+            continue  # one of the two has been merged since
+        ends[start], ends[middle], before[end] = end, -1, start
+        if end < size and (rank := ranks.get(piece[start : ends[end]])) is not None:
+            heappush(heap, (rank, start, end, ends[end]))
+        if start and (rank := ranks.get(piece[before[start] : end])) is not None:
+            heappush(heap, (rank, before[start], start, end))
+    out, at = [], 0
+    while at < size:
+        out.append(ranks[piece[at : ends[at]]])
+        at = ends[at]
+    return out
+
+
 class ByteBpe:
     """An encoder and decoder over one rank file."""
 

@@ -1,5 +1,6 @@
 import random
 import sys
+import time
 
 import numpy as np
 import pytest
@@ -47,6 +48,16 @@ def test_merging_takes_the_lowest_rank_first():
     assert merge_pairs(b"abb", ranks) == [4, 1]
 
 
+def test_long_pieces_equal_the_public_library_and_end_soon(coder, known):
+    rng = random.Random(8)
+    for _ in range(50):
+        piece = "".join(rng.choice("aabcdeéth") for _ in range(rng.randrange(200, 900)))
+        assert ids(coder.encode(piece)) == known.encode_ordinary(piece)
+    start = time.time()
+    assert sum(coder.lengths[ids(coder.encode("x" * 1_000_000))]) == 1_000_000
+    assert time.time() - start < 30
+
+
 def test_documents_round_trip(spark, docs_of, known):
     texts = [None, "", "It's a test.", "x" * 5000, "word " * 60_000, " \n\n  y ", "It's a test."]
     out = decode_documents(encode_documents(docs_of(list(enumerate(texts))), default_ranks()), default_ranks()).collect()
