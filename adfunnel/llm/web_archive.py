@@ -61,7 +61,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(GAP))
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
-    common = [("WARC-Record-ID", urn("id")), ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), ("WARC-Target-URI", F.col("url")),
+    common = [("WARC-Record-ID", urn("id")), ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")), ("WARC-Target-URI", F.col("url")),
               ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), ("Content-Type", "application/http; msgtype=response"), ("Content-Length", F.octet_length("block"))]
     again = [("WARC-Type", "revisit"), ("WARC-Refers-To", urn("first")), ("WARC-Profile", "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")]
     header = F.when(revisit, _header(*again, *common)).otherwise(_header(("WARC-Type", "response"), *common))
@@ -85,8 +85,11 @@ def _fields(head: bytes) -> dict[str, str] | None:
     return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""), re.ASCII) else None
 
 
-def _record_at(file: BinaryIO, at: int, ready: bytes = b"") -> tuple[dict[str, str], int, int] | None:
-    """(fields, start of the block, start of the next record) of the record at ``at``; ``ready``: bytes known to stand there."""
+def _record_at(file: BinaryIO, at: int, ready: bytes = b"") -> tuple[dict[str, str] | None, int, int]:
+    """(fields, start of the block, start of the next record) of the record at ``at``; ``ready``: bytes known to stand there.
+
+    The fields are None if no record can be read; what would be its header still has an end, at the file's end at the latest.
+    """
     head, seen = bytearray(ready), 0
     while (end := head.find(GAP.encode(), seen)) < 0:
         seen = max(0, len(head) - len(GAP) + 1)
@@ -94,10 +97,10 @@ def _record_at(file: BinaryIO, at: int, ready: bytes = b"") -> tuple[dict[str, s
         more = file.read(min(max(len(head), 1 << 12), READ_BYTES))
         head += more
         if not more or not head.startswith(MAGIC):
-            return None
-    if not head.startswith(MAGIC) or (fields := _fields(bytes(head[:end]))) is None:
-        return None
+            return None, at + len(head), 0
     block = at + end + len(GAP)
+    if not head.startswith(MAGIC) or (fields := _fields(bytes(head[:end]))) is None:
+        return None, block, 0
     return fields, block, block + int(fields["content-length"]) + len(GAP)
 
 
@@ -112,9 +115,10 @@ def candidate_exits(file: BinaryIO, begin: int, end: int) -> list[tuple[int, int
         for m in re.finditer(re.escape(MAGIC), data):
             place = base + m.start()
             # a true record follows a gap, so none starts inside what looks like a header
-            if header_end <= place < end and (record := _record_at(file, place, data[m.start() : m.start() + (1 << 12)])):
-                found.append((place, record[2]))
-                header_end = record[1]
+            if header_end <= place < end:
+                fields, header_end, following = _record_at(file, place, data[m.start() : m.start() + (1 << 12)])
+                if fields is not None:
+                    found.append((place, following))
         at += READ_BYTES
         keep = data[-(len(MAGIC) - 1) :]
     exits: dict[int, int] = {}
@@ -129,9 +133,9 @@ def candidate_exits(file: BinaryIO, begin: int, end: int) -> list[tuple[int, int
 def records_from(file: BinaryIO, begin: int, end: int) -> Iterator[tuple]:
     """The records that start in [begin, end), one after another from a true start."""
     while begin < end:
-        if (record := _record_at(file, begin)) is None:
+        fields, block, following = _record_at(file, begin)
+        if fields is None:
             raise ValueError(f"no record can be read at {begin}, where one has to start")
-        fields, block, following = record
         file.seek(block)
         left, http, digest, size = following - len(GAP) - block, b"", hashlib.sha1(), None
         announced = None

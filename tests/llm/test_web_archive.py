@@ -1,10 +1,11 @@
 import base64
 import hashlib
 import io
+import time
 
 import pytest
 
-from adfunnel.llm.web_archive import read_archives, records_from, write_archives
+from adfunnel.llm.web_archive import MAGIC, candidate_exits, read_archives, records_from, write_archives
 from adfunnel.session import work_dir
 
 # made-up pages that imitate the start of a record, alone, with a length, and as a whole record
@@ -55,3 +56,10 @@ def test_a_broken_record_is_an_error():
     for broken in (b"WARC/1.0\r\nContent-Le", b"WARC/1.0\r\nX: y\r\n\r\n", b"something else"):  # corrupted on purpose
         with pytest.raises(ValueError, match=f"at {len(record)},"):
             list(records_from(io.BytesIO(record + broken), 0, len(record + broken)))
+
+
+def test_many_imitation_headers_end_soon():
+    data = MAGIC + b"Content-Length: 2\r\n\r\nhi\r\n\r\n" + (MAGIC + b"X: y\r\n") * 100_000  # made up: none of these is a record
+    start = time.time()
+    assert [place for place, _ in candidate_exits(io.BytesIO(data), 0, len(data))] == []
+    assert time.time() - start < 30
