@@ -18,6 +18,14 @@ from adfunnel.llm.expressions import let
 from adfunnel.session import materialize
 
 TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "господин"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа"], "x": ["Dr", "Prof"]}
+# Common given names, by which a person is recognised without a title.
+GIVEN_NAMES = {
+    "m": "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Mark Paul Steven Andrew Peter George Kevin Brian Edward Eric "
+         "Hans Klaus Jürgen Wolfgang Stefan Pierre Jean Jacques Michel François Juan Carlos José Luis Miguel Javier Иван Алексей Сергей Дмитрий Михаил".split(),
+    "f": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Margaret Sandra Ashley Emily Donna Michelle Laura Helen Anna Julia Alice "
+         "Ursula Monika Petra Sabine Claudia Marie Nathalie Isabelle Sophie Camille Maria María Carmen Lucía Elena Анна Елена Мария Ольга Наталья".split(),
+}
+_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 _NAME = r"\p{Lu}(?:\p{L}|['’-](?!s?(?!\p{L})))+"  # without a possessive ending
 _INITIALS = r"(?:\p{Lu}\. )*"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
@@ -26,16 +34,16 @@ _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,24}",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
-    "card": r"(?<![0-9A-Za-z.])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "card": r"(?<![0-9A-Za-z.])[2-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{2,7}(?![0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
              r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])",
     "citizen": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_INITIALS}{_NAME}(?: {_INITIALS}{_NAME})*",
+    "person": rf"(?<!\p{{L}})(?:(?:{_TITLE})\.? {_INITIALS}{_NAME}|(?=\p{{Lu}})(?:{_GIVEN}) {_INITIALS}{_NAME})(?: {_INITIALS}{_NAME})*",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of this holds nothing to look for.
-HINT = rf"@|[0-9]{{2}}|[0-9]\.[0-9]|{PATTERNS['secret']}|(?:{_TITLE})\.? \p{{Lu}}"
+HINT = rf"@|[0-9]{{2}}|[0-9]\.[0-9]|{PATTERNS['secret']}|(?<!\p{{L}})(?=\p{{L}})(?:(?:{_TITLE})\.?|{_GIVEN}) \p{{Lu}}"
 
 SYLLABLES = {"latin": "ba de fi go la me ni ro sa te vi lo ma ne ri to", "cyrillic": "ба де фи го ла ме ни ро са те ви ло ма не ри то"}
 ENDINGS = {"latin": {"m": "rd", "f": "lina", "x": "n", "surname": "nfeld"}, "cyrillic": {"m": "слав", "f": "лина", "x": "н", "surname": "енко"}}
@@ -50,21 +58,24 @@ def _digits(value: Column) -> Column:
 def _parts(value: Column) -> Column:
     """What a found text consists of, as (kind, value, text): equal kinds and values share a surrogate; kind NULL stays as it is."""
     part = lambda kind, of, text: F.struct((F.lit(kind) if isinstance(kind, str) or kind is None else kind).cast("string").alias("kind"), of.alias("value"), text.alias("text"))
-    words = F.split(value, " ")
-    title = F.rtrim(F.get(words, F.lit(0)), F.lit("."))
-    gender = reduce(lambda other, g: F.when(title.isin(TITLES[g]), g).otherwise(other), ("m", "f"), F.lit("x"))
+    titled = value.rlike(rf"^(?:{_TITLE})\.? ")
+    words = F.split(F.when(titled, value).otherwise(F.concat(F.lit(" "), value)), " ")
+    title, first = F.rtrim(F.get(words, F.lit(0)), F.lit(".")), F.get(words, F.lit(1))
+    by_name = reduce(lambda other, g: F.when(first.isin(GIVEN_NAMES[g]), g).otherwise(other), ("m", "f"), F.lit("x"))
+    gender = reduce(lambda other, g: F.when(title.isin(TITLES[g]), g).otherwise(other), ("m", "f"), by_name)
     script = lambda name: F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     name = lambda n, sort: part(F.concat(sort, F.lit(" "), script(n)), F.lower(n), n)
     gap, start = part(None, F.lit(""), F.lit(" ")), part(None, F.lit(""), F.get(words, F.lit(0)))
     sort = lambda n: F.when(n.endswith("."), F.lit(None)).otherwise(gender)  # initials stay
     given = F.flatten(F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), lambda n: F.array(gap, name(n, sort(n)))))
     person = F.concat(F.array(start), given, F.array(gap, name(F.element_at(words, -1), F.lit("surname"))))
+    person = F.when(titled, person).otherwise(F.slice(person, 3, 2 * F.size(words)))  # no title, and no blank after it
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     numbers = reduce(lambda other, kind: F.when(whole(PATTERNS[kind]), F.array(part(kind, _digits(value), value))).otherwise(other), ("citizen", "phone", "card"), F.array(part(None, F.lit(""), value)))
     return (F.when(value.contains("@"), F.array(part("email", F.lower(value), value)))
             .when(value.rlike("^[0-9A-Fa-f]{32,64}$"), F.array(part("secret", F.lower(value), value)))
             .when(whole(PATTERNS["ip"]), F.array(part("ip", value, value)))
-            .when(value.rlike(rf"^(?:{_TITLE})\.? "), person).otherwise(numbers))
+            .when(whole(PATTERNS["person"]), person).otherwise(numbers))
 
 
 def _check_digit(body: Column) -> Column:
@@ -125,6 +136,15 @@ def choose_surrogates(values: DataFrame, key: str) -> DataFrame:
     raise ValueError("more distinct values of a kind than its form has surrogates")
 
 
+def _with_one_gender(parts: DataFrame) -> DataFrame:
+    """Give a name whose title tells no gender the one that it has elsewhere, if that is the same everywhere."""
+    parts = materialize(parts, "private_parts")
+    named = parts.where(F.col("kind").rlike("^[mfx] ")).select(F.substring("kind", 3, 20).alias("script"), "value", F.substring("kind", 1, 1).alias("gender"))
+    known = named.where("gender <> 'x'").groupBy("script", "value").agg(F.min("gender").alias("gender"), F.max("gender").alias("other")).where("gender = other")
+    known = known.select(F.concat(F.lit("x "), "script").alias("kind"), "value", F.concat("gender", F.lit(" "), "script").alias("known"))
+    return parts.join(known, ["kind", "value"], "left").select("found", "at", "piece", F.coalesce("known", "kind").alias("kind"), "value", "text")
+
+
 def _in_form_of(text: Column, kind: Column, surrogate: Column) -> Column:
     """A surrogate number written with the punctuation of ``text``, a secret in its case; other surrogates as they are."""
     place = lambda i: F.char_length(_digits(F.substr(text, F.lit(1), i + 1)))
@@ -148,7 +168,7 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
 
     ``key`` is the secret that surrogates depend on.  NULL and empty texts, and texts
     without personal data, are returned unchanged.  Repeated rows get equal results.
-    A person is recognised by a title; the names found so are replaced wherever else
+    A person is recognised by a title or a common given name; the names found so are replaced wherever else
     they stand in the same document.
     """
     found = F.when(F.col(text_col).rlike(HINT), F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
@@ -158,7 +178,7 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
     # a text's replacements depend on the list of what was found in it, and on nothing else
     lists = materialize(private.select("found").distinct(), "private_lists")
     parts = lists.select("found", F.posexplode("found").alias("at", "whole"))
-    parts = parts.select("found", "at", F.posexplode(_parts(F.col("whole"))).alias("piece", "part")).select("found", "at", "piece", "part.*")
+    parts = _with_one_gender(parts.select("found", "at", F.posexplode(_parts(F.col("whole"))).alias("piece", "part")).select("found", "at", "piece", "part.*"))
     chosen = choose_surrogates(parts.where("kind is not null").select("kind", "value").distinct(), key)
     new = _in_form_of(F.col("text"), F.col("kind"), F.col("surrogate"))
     is_name = F.col("kind").rlike("latin$|cyrillic$")

@@ -75,3 +75,15 @@ def test_other_texts_are_unchanged(spark, docs_of):
     assert replace_private_data(docs_of([]), "k").count() == 0
     clash = spark.createDataFrame([("x@y.com", "f", "p")], "text string, found string, parts string")
     assert replace_private_data(clash, "k").first().row.found == "f"
+
+
+def test_titles_plain_names_and_long_numbers(spark, docs_of):
+    # made-up people
+    texts = ["Dr. John Smith came. Mr. John Smith left.", "Contact Maria Lopez at noon or Peter Hall.", "At 1700000000000 it began.", "Mrs. Kim Day and Mr. Kim Day"]
+    out = {r.row.doc_id: r.text for r in replace_private_data(docs_of(list(enumerate(texts))), "key").collect()}
+    first, again = re.fullmatch(r"Dr\. (\w+ \w+) came\. Mr\. (\w+ \w+) left\.", out[0]).groups()
+    assert first == again and "John" not in out[0] and "Smith" not in out[0]
+    woman, man = re.fullmatch(r"Contact (\w+) \w+ at noon or (\w+) \w+\.", out[1]).groups()
+    assert woman.endswith("lina") and man.endswith("rd")
+    assert out[2] == texts[2]
+    assert re.fullmatch(r"Mrs\. \w+lina (\w+) and Mr\. \w+rd \1", out[3])
