@@ -30,7 +30,7 @@ BROADCAST_ROWS = 200_000
 # Names whose words must stand next to each other, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Characteristic passages of common license texts, by label.
+# Characteristic passages of common license texts, by label.  What follows a colon tells passages of one label apart.
 TEMPLATES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
            "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -44,6 +44,19 @@ TEMPLATES = {
            "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
            "the above copyright notice and this permission notice appear in all copies.",
+    "cc": "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit "
+          "http://creativecommons.org/licenses/by/4.0/",
+    "cc:short": "Licensed under CC BY-NC 4.0",
+    "cc0": "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law, including all "
+           "related and neighboring rights, to the extent allowed by law.",
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+           "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "lgpl": "GNU Lesser General Public License",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+                 "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+            "arising from the use of this software.",
 }
 
 
@@ -106,7 +119,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     held = lambda words, s: F.flatten(F.transform(s["parts"], lambda p: F.slice(words, p["first"] + 1, p["last"] - p["first"] + 1)))
     share = lambda words, s: F.size(F.array_intersect(s["wanted"], held(words, s))) / F.size(s["wanted"])
-    verified = F.filter(F.transform("spans", lambda s: F.struct(s["label"].alias("label"), share(F.col("words"), s).alias("share"))), lambda s: s["share"] >= MIN_WORDS)
+    verified = F.filter(F.transform("spans", lambda s: F.struct(F.substring_index(s["label"], ":", 1).alias("label"), share(F.col("words"), s).alias("share"))), lambda s: s["share"] >= MIN_WORDS)
     places = F.array(*[F.struct(F.lit(label).alias("label"), _places(F.col("words"), phrase).alias("at")) for phrase, label in phrases.items()])
     joined = rows.join(likely.withColumnRenamed("key", "likely_key"), F.col("key").eqNullSafe(F.col("likely_key")), "left")
     found = joined.select("id", F.size("words").cast("long").alias("n_words"), F.filter(places, lambda p: F.size(p["at"]) > 0).alias("places"),

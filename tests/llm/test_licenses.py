@@ -4,6 +4,10 @@ import re
 from adfunnel.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 
 
+# Passages that can be edited; the others are names of a few words.
+PASSAGES = {label: text for label, text in TEMPLATES.items() if len(text.split()) > 20}
+
+
 def slow_scan(text):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
@@ -28,7 +32,7 @@ def test_names_equal_a_plain_scan(spark, docs_of):
 def test_license_texts_are_found_despite_edits(spark, docs_of):
     rng = random.Random(2)
     filler = lambda n: " ".join(rng.choice(["some", "other", "words", "are", "the", "of", "this"]) for _ in range(n))
-    rows, labels = [], list(TEMPLATES)
+    rows, labels = [], list(PASSAGES)
     for i, label in enumerate(labels):
         words = TEMPLATES[label].replace("General Public", "Common").split()
         words[9:10] = ["new", "words", "here"]
@@ -42,13 +46,19 @@ def test_license_texts_are_found_despite_edits(spark, docs_of):
 
 def test_an_insertion_does_not_hide_a_license_text(docs_of):
     rows = []
-    for label, text in TEMPLATES.items():
+    for label, text in PASSAGES.items():
         words = text.replace("General Public", "Common").split()
         half = len(words) // 2
         rows.append((len(rows), " ".join(words[:half] + ["page", "footer"] * 10 + words[half:])))
         rows.append((len(rows), " ".join(words[half:] + ["page", "footer"] * 10)))
     got = {r.id: r.labels for r in scan_licenses(docs_of(rows)).collect()}
-    assert [got[i] for i in range(len(rows))] == [x for label in TEMPLATES for x in (label, "")]
+    assert [got[i] for i in range(len(rows))] == [x for label in PASSAGES for x in (label, "")]
+
+
+def test_short_notices(docs_of):
+    texts = ["Foto: licensed under CC BY-NC 4.0.", "under the GNU Lesser General Public License", "licensed under a by-law"]
+    got = {r.id: (r.labels, r.named) for r in scan_licenses(docs_of(list(enumerate(texts)))).collect()}
+    assert got == {0: ("cc", ""), 1: ("gpl,lgpl", "gpl"), 2: ("", "")}
 
 
 def test_empty_table_and_clashing_columns(spark, docs_of):
