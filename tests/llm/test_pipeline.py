@@ -26,3 +26,13 @@ def test_null_empty_and_repeated_documents(spark, docs_of, small_base):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, small_base)
     assert empty.count() == 0
+
+
+def test_columns_with_the_names_of_results_and_a_very_long_text(spark, docs_of, small_base):
+    docs = docs_of([(1, "a text"), (2, "long " * 100_000)])
+    for name in ("n_tokens", "token_ids", "ROUND_TRIP", "row", "score", "id", "words"):
+        docs = docs.withColumn(name, F.lit("old"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small_base)
+    rows = {r.doc_id: r for r in docs.collect()}
+    assert rows[2].n_tokens >= 100_000 and rows[2].round_trip and rows[1].score == "old"
