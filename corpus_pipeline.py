@@ -39,10 +39,14 @@ def with_surrogates(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Append each text's token ids (little-endian, 32 bits each), their number, and whether they decode to the text."""
+    """Append each text's token ids (little-endian, 32 bits each), their number, and whether they decode to the text.
+
+    They take the place of columns with the same names.
+    """
     coded = byte_bpe.round_trip_documents(docs, byte_bpe.default_ranks())
     same = F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")
-    return coded.select("row.*", F.col("ids").alias("token_ids"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
+    new = {"token_ids": F.col("ids"), "n_tokens": (F.octet_length("ids") / 4).cast("long"), "round_trip": same}
+    return coded.select(*[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in new], *[value.alias(name) for name, value in new.items()])
 
 
 STAGES = [
