@@ -72,13 +72,8 @@ def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFr
 
 
 def dedupe_for_write(df: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    """Distinct rows, range-partitioned on ``cluster`` (which every copy of a row shares).
-
-    Copies are told by ``cluster`` and a hash of the whole row, so the values
-    themselves are no grouping keys, which would turn -0.0 into 0.0.
-    """
-    marked = df.repartitionByRange(*cluster).withColumn("_row_hash", F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in df.columns]))
-    return marked.dropDuplicates([*cluster, "_row_hash"]).drop("_row_hash")
+    """One row for each value of ``cluster``, range-partitioned on it; rows that agree in it are copies."""
+    return df.repartitionByRange(*cluster).dropDuplicates([*cluster])
 
 
 def new_version() -> str:
