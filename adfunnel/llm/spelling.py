@@ -27,6 +27,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 # Words that a task counts, and rotations that it holds, before it passes them on.
 COUNTED_WORDS = 200_000
 HELD_ROTATIONS = 200_000
+# Words to a task that rotates them.
+ROTATED_WORDS = 40_000
 
 ROTATIONS_SCHEMA = "before long, after long, id long, n long, skipped boolean, first boolean"
 
@@ -94,7 +96,9 @@ def near_words(words: DataFrame) -> DataFrame:
     it, so no group grows with the data.  If equal letters stand side by side,
     only the first counts as the one left out, so no neighbour counts twice.
     """
-    rotations = words.select("id", "word", "n").mapInPandas(_rotations, ROTATIONS_SCHEMA)
+    # a short word becomes some twenty rotations, so few words already are a task's work
+    dealt = words.select("id", "word", "n").repartition(words.count() // ROTATED_WORDS + 1, "id")
+    rotations = dealt.mapInPandas(_rotations, ROTATIONS_SCHEMA)
     group = Window.partitionBy("before", "after").orderBy(F.desc("n"), "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     entry = F.struct("n", (-F.col("id")).alias("minus_id"))
     ranges = rotations.select(
