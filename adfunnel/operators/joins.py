@@ -39,9 +39,3 @@ class Lookup:
 
     def unpersist(self) -> None:
         self.df.unpersist()
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows (checked with a bounded scan)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

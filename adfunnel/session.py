@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,16 +73,6 @@ def join_path(root: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few local file operations of tests."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
