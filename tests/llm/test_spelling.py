@@ -25,16 +25,16 @@ def _slow(counts):
     out = {}
     for w in counts:
         root = w
-        while form[root]:
+        while form[root] is not None:
             root = form[root]
-        out[w] = (form[w], root, counts[w], len(near[w]), counts[form[w]] if form[w] else None)
+        out[w] = (form[w], root, counts[w], len(near[w]), counts[form[w]] if form[w] is not None else None)
     return out
 
 
 def test_variants_equal_a_comparison_of_all_words(spark):
     rng = random.Random(2)
     words = {"".join(rng.choice("aabé") for _ in range(rng.randrange(1, 7))) for _ in range(500)} | {"", "aaaa$", "ß" * 70, "ß" * 71}
-    counts = {w: rng.choice([1, 2, 3, 20, 30, 200, 300, 2000, 20_000, 200_000]) for w in words}
+    counts = {w: rng.choice([1, 2, 3, 20, 30, 200, 300, 2000, 20_000, 200_000]) for w in sorted(words)}
     table = spark.createDataFrame([*counts.items(), (None, 9)], "word string, n long").repartition(6)
     got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling_variants(table).collect()}
     assert got == _slow({w: n for w, n in counts.items() if n >= 2})
