@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from adfunnel.llm.decontamination import drop_contaminated, find_benchmark_passages, hits_in, searches_for, words_of
+from adfunnel.llm.decontamination import PassageSearch, drop_contaminated, find_benchmark_passages, words_of
 
 
 def slow_words(text):
@@ -30,9 +30,12 @@ def test_search_equals_comparison_of_all_positions(window):
     text = lambda n, of="abc": " ".join(rng.choice(of) for _ in range(n))
     for _ in range(200):
         items = [text(rng.randrange(9)) for _ in range(4)] + [None, "..", "A"]
-        doc = text(rng.randrange(40), "abcdé")
-        spans, found = hits_in(words_of(doc), searches_for(items, window))
-        assert ({i for a, b in spans for i in range(a, b)}, found) == slow_hits(doc, items, window)
+        docs = [text(rng.randrange(40), "abcdé") for _ in range(rng.randrange(4))]
+        results = PassageSearch(items, window).find([words_of(d) for d in docs])
+        assert len(results) == len(docs)
+        for doc, (spans, found) in zip(docs, results):
+            assert ({i for a, b in spans for i in range(a, b)}, found) == slow_hits(doc, items, window)
+            assert all(end < start for (_, end), (start, _) in zip(spans, spans[1:]))
 
 
 def test_words_are_as_defined():
