@@ -96,6 +96,7 @@ class Preset:
     first_labelled_day: int = 45
     excluded: tuple[str, ...] = EXCLUDED_FEATURES
     calibration_w: float = 0.958
+    max_broadcast_rows: int = 2_000_000  # lookups with more rows are shuffle-joined
     learner: LearnerSettings = field(default_factory=LearnerSettings)
 
     @property

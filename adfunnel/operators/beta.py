@@ -156,6 +156,10 @@ class BetaEncoderModel:
             self._key_rows = {r["key_column"]: r["count"] for r in rows}
         return self._key_rows
 
+    @property
+    def broadcastable(self) -> bool:
+        return all(rows <= self.max_broadcast_rows for rows in self.key_rows().values())
+
     def lookup(self, key: str) -> Lookup:
         table = self.counts.where(F.col("key_column") == key).select(
             F.col("category").alias(key),

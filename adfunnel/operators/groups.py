@@ -230,6 +230,10 @@ class PairStats:
         needed = sorted({c for p in pairs for c in p} | set(scope))
         return cls(pair_statistics(df.select(*needed), pairs, scope, medians), pairs, scope, max_broadcast_rows)
 
+    @property
+    def broadcastable(self) -> bool:
+        return all(rows <= self.max_broadcast_rows for rows in self.sizes.values())
+
     def lookup(self, i: int) -> Lookup:
         key, value = self.pairs[i]
         n = stat_names(key, value)

@@ -8,7 +8,7 @@ key's partition of the row side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -39,3 +39,16 @@ class Lookup:
 
     def unpersist(self) -> None:
         self.df.unpersist()
+
+
+def attach_once(rows: DataFrame, id_col: str, inputs: Sequence[str], add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append the columns that ``add`` derives from ``inputs``, moving the full-width rows only once.
+
+    ``add`` gets the id and the inputs alone, so its shuffle joins carry narrow
+    rows; its new columns then join the full rows by id.  Rows with equal ids must
+    be copies, and ids not NULL.
+    """
+    narrow = rows.select(id_col, *[c for c in inputs if c != id_col])
+    added = add(narrow)
+    new = [c for c in added.columns if c not in narrow.columns]
+    return rows.join(added.select(id_col, *new).dropDuplicates([id_col]), on=id_col, how="left").select(*rows.columns, *new)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adfunnel.config import PRESET, Preset
 from adfunnel.operators.beta import BetaEncoderModel, BetaTargetEncoder
 from adfunnel.operators.crosses import add_cross_keys, dictionary_entries, dictionary_lookup, encode_cross
-from adfunnel.operators.joins import Lookup
+from adfunnel.operators.joins import Lookup, attach_once
 from adfunnel.operators.groups import PairStats, feature_names, pair_median_method
 from adfunnel.operators.rows import add_day_cycle, fill_missing, quantize, split_by_day, stack
 from adfunnel.session import materialize
@@ -33,7 +33,7 @@ def _medians(preset: Preset, pairs) -> dict[str, str]:
 
 def cross_lookups(dictionaries: DataFrame, preset: Preset = PRESET) -> dict[str, Lookup]:
     """One measured lookup per preset cross, to share between the frames of one dataset."""
-    return {name: dictionary_lookup(dictionary_entries(dictionaries, name), f"{name}_key", name) for name in preset.crosses}
+    return {name: dictionary_lookup(dictionary_entries(dictionaries, name), f"{name}_key", name, preset.max_broadcast_rows) for name in preset.crosses}
 
 
 def clean_rows(df: DataFrame, preset: Preset = PRESET) -> DataFrame:
@@ -45,8 +45,12 @@ def clean_rows(df: DataFrame, preset: Preset = PRESET) -> DataFrame:
 def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET,
                  lookups: dict[str, Lookup] | None = None) -> DataFrame:
     """Zero fill, quantize, day of week and crossed codes (-1 when the dictionary lacks the key)."""
-    lookups = lookups or cross_lookups(dictionaries, preset)
-    out = add_day_cycle(clean_rows(df, preset), preset.day_col, preset.cycle_col, preset.cycle_period)
+    return with_crosses(clean_rows(df, preset), lookups or cross_lookups(dictionaries, preset), preset)
+
+
+def with_crosses(rows: DataFrame, lookups: dict[str, Lookup], preset: Preset = PRESET) -> DataFrame:
+    """Append the day of week and the crossed codes to clean rows."""
+    out = add_day_cycle(rows, preset.day_col, preset.cycle_col, preset.cycle_period)
     out = add_cross_keys(out, preset.crosses)
     for name in preset.crosses:
         out = encode_cross(out, f"{name}_key", lookups[name], name)
@@ -55,7 +59,8 @@ def row_features(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET
 
 def fit_shard_stats(rows: DataFrame, preset: Preset = PRESET) -> PairStats:
     """Statistics of the per-file pairs, grouped by (delivery file, key); clean rows are enough."""
-    return PairStats.fit(rows, preset.shard_pairs, scope=[preset.shard_col], medians=_medians(preset, preset.shard_pairs))
+    return PairStats.fit(rows, preset.shard_pairs, scope=[preset.shard_col], medians=_medians(preset, preset.shard_pairs),
+                         max_broadcast_rows=preset.max_broadcast_rows)
 
 
 def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET,
@@ -66,8 +71,24 @@ def prepare_rows(df: DataFrame, dictionaries: DataFrame, preset: Preset = PRESET
     lacks the key) and the thirteen features of each per-file pair, grouped by
     (delivery file, key).
     """
-    rows = row_features(df, dictionaries, preset, lookups)
-    return fit_shard_stats(clean_rows(df, preset), preset).apply(rows)
+    rows = clean_rows(df, preset)
+    return add_prepared(rows, lookups or cross_lookups(dictionaries, preset), fit_shard_stats(rows, preset), preset)
+
+
+def add_prepared(rows: DataFrame, lookups: dict[str, Lookup], shard_stats: PairStats, preset: Preset = PRESET) -> DataFrame:
+    """Append the prepared columns to clean rows.
+
+    Where a lookup is too large to broadcast, the joins run on the columns they
+    need, and the full-width rows are joined once.
+    """
+
+    def add(df: DataFrame) -> DataFrame:
+        return shard_stats.apply(with_crosses(df, lookups, preset))
+
+    if shard_stats.broadcastable and all(lookup.broadcastable for lookup in lookups.values()):
+        return add(rows)
+    sources = {preset.day_col, preset.shard_col, *[c for pair in (*preset.shard_pairs, *preset.crosses.values()) for c in pair]}
+    return attach_once(rows, preset.id_col, sorted(sources - {preset.cycle_col}), add)
 
 
 def prepared_columns(preset: Preset = PRESET) -> list[str]:
@@ -130,8 +151,9 @@ def write_prepared(labelled: DataFrame, scoring: DataFrame, dictionaries: DataFr
     """:func:`prepare_rows` for both inputs, written to the shared work folder."""
     lookups = cross_lookups(dictionaries, preset)
     lab = materialize(prepare_rows(labelled, dictionaries, preset, lookups), "prepared_labelled")
-    sco_shard = fit_shard_stats(clean_rows(scoring, preset), preset)
-    sco = materialize(sco_shard.apply(row_features(scoring, dictionaries, preset, lookups)), "prepared_scoring")
+    clean = clean_rows(scoring, preset)
+    sco_shard = fit_shard_stats(clean, preset)
+    sco = materialize(add_prepared(clean, lookups, sco_shard, preset), "prepared_scoring")
     return PreparedRows(lab, sco, dictionaries, sco_shard)
 
 
@@ -177,24 +199,36 @@ def encode_prepared(
     if fit_on == "train":
         day = F.col(preset.day_col)
         fit_rows = lab.where((day != preset.validation_day) & (day != preset.scoring_day))
-    encoder = BetaTargetEncoder(preset.beta_keys, target, preset.min_count).fit(fit_rows)
+    encoder = BetaTargetEncoder(preset.beta_keys, target, preset.min_count, preset.max_broadcast_rows).fit(fit_rows)
+    lab_fills = encoder.imputation_medians(lab, encoder.keys, preset.beta_stats)
+    sco_fills = encoder.imputation_medians(sco, encoder.keys, preset.beta_stats)
+    # the global statistics need only keys and measures, read from the written prepared rows
+    global_stats = PairStats.fit(stack(lab, sco), preset.global_pairs, medians=_medians(preset, preset.global_pairs),
+                                 max_broadcast_rows=preset.max_broadcast_rows)
+    small = encoder.broadcastable and global_stats.broadcastable
+    sources = sorted({preset.day_col, *encoder.keys, *[c for pair in preset.global_pairs for c in pair]})
+
+    def encoded(rows: DataFrame, fills: dict[str, float], fitted: bool = False) -> DataFrame:
+        """Append the Beta encodings and the global group features; wide rows move once at most."""
+
+        def add(df: DataFrame) -> DataFrame:
+            if fitted:
+                return global_stats.apply(encoder.transform_fitted(df, target, preset.day_col, preset.beta_stats, fills))
+            return global_stats.apply(encoder.transform(df, preset.beta_stats, fills=fills))
+
+        return add(rows) if small else attach_once(rows, preset.id_col, [*sources, target] if fitted else sources, add)
+
     if fit_on == "train":
-        fills = encoder.imputation_medians(lab, encoder.keys, preset.beta_stats)
         held_out = lab.where(day.isin(preset.validation_day, preset.scoring_day))
-        lab_enc = stack(encoder.transform_fitted(fit_rows, target, preset.day_col, preset.beta_stats, fills),
-                        encoder.transform(held_out, preset.beta_stats, fills=fills))
+        lab_enc = stack(encoded(fit_rows, lab_fills, fitted=True), encoded(held_out, lab_fills))
     else:
-        lab_enc = encoder.transform(lab, preset.beta_stats)
-    sco_fills = encoder.imputation_medians(sco, encoder.keys, preset.beta_stats)
-    sco_enc = encoder.transform(sco, preset.beta_stats, fills=sco_fills)
-    # the global statistics need only keys and measures, read from the written prepared rows
-    global_stats = PairStats.fit(stack(lab, sco), preset.global_pairs, medians=_medians(preset, preset.global_pairs))
-    both = global_stats.apply(stack(lab_enc, sco_enc))
+        lab_enc = encoded(lab, lab_fills)
+    both = stack(lab_enc, encoded(sco, sco_fills))
     both = split_by_day(both, preset.day_col, preset.validation_day, preset.scoring_day)
     if evaluate:
         day_rows = prepared.labelled.where(F.col(preset.day_col) == preset.validation_day)
         fills = encoder.imputation_medians(day_rows, encoder.keys, preset.beta_stats)
-        extra = global_stats.apply(encoder.transform(day_rows, preset.beta_stats, fills=fills))
+        extra = encoded(day_rows, fills)
         both = both.unionByName(extra.withColumn("split", F.lit("evaluation")), allowMissingColumns=True)
     features = feature_list(both.columns, preset, extra_excluded=[target])
     rows = both.select(preset.id_col, "split", F.col(target).cast("double").alias("label"), *features)

@@ -1,5 +1,9 @@
 """The feature dataset: widths, row counts, and the fitted state reproducing the scoring rows."""
 
+import os
+from dataclasses import replace
+
+import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.config import PRESET as P
@@ -48,3 +52,16 @@ def test_fitted_rows_are_encoded_from_other_days(spark):
         return (prior * max(2 - trials, 0) + n) / max(trials, 2)
 
     assert got == sorted((d, k, y, round(mean(d, k), 9)) for d, k, y in rows)
+
+
+@pytest.mark.parametrize("fit_on", ["all", "train"])
+def test_large_lookups_change_nothing(spark, data_root, fit_on):
+    """Shuffle joins on narrow rows give what broadcast joins on full rows give, also for repeated rows."""
+    ds = DataSet(spark, os.path.join(data_root, "odd"))
+    inputs = ds.labelled(), ds.scoring(), ds.cross_codes()
+    small, large = (build_dataset(*inputs, p, fit_on=fit_on) for p in (P, replace(P, max_broadcast_rows=0)))
+    assert small.rows.columns == large.rows.columns
+    a, b = (sorted(map(tuple, d.rows.select(P.id_col, "split", "label", *d.features).collect()), key=lambda r: r[:2]) for d in (small, large))
+    assert len(a) == len(b) == inputs[0].count() + inputs[1].count()
+    for x, y in zip(a, b):
+        assert all(u == v or (u is not None and v is not None and abs(u - v) <= 1e-9 * max(1.0, abs(u))) for u, v in zip(x, y))
