@@ -22,7 +22,7 @@ from adfunnel.session import materialize
 # Labels are joined by broadcast up to this many rows of two numbers, about 100 MB.
 BROADCAST_LABELS = 2_000_000
 
-TERMS_SCHEMA = "strength double, weight double, factors array<double>, intercept double"
+MODEL_SCHEMA = "strength binary, weight binary, factors binary, intercept double"
 
 
 @dataclass(frozen=True)
@@ -154,14 +154,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [(b["terms"].tolist(), b["label"].to_numpy()) for b in batches]
         model = train_machine([t for terms, _ in parts for t in terms], np.concatenate([y for _, y in parts]), settings)
-        for at in range(0, len(model.weight), 50_000):
-            some = slice(at, at + 50_000)
-            yield pd.DataFrame({"strength": model.strength[some], "weight": model.weight[some], "factors": list(model.factors[some]), "intercept": model.intercept})
+        # whole arrays as bytes: an object for each word would take many times their size on the driver
+        yield pd.DataFrame({**{c: [getattr(model, c).astype(float).tobytes()] for c in ("strength", "weight", "factors")}, "intercept": model.intercept})
 
     ordered = labelled.repartition(1).sortWithinPartitions("id", F.hash("terms"), "label").select("terms", "label")
-    fitted = ordered.mapInPandas(fit, TERMS_SCHEMA).toPandas()
-    columns = [fitted[c].to_numpy() for c in ("strength", "weight")]
-    return ToxicityModel(base, float(fitted["intercept"].iloc[0]), *columns, np.stack(fitted["factors"].to_numpy()))
+    fitted = ordered.mapInPandas(fit, MODEL_SCHEMA).first()
+    strength, weight, factors = (np.frombuffer(fitted[c]) for c in ("strength", "weight", "factors"))
+    return ToxicityModel(base, fitted["intercept"], strength, weight, factors.reshape(len(weight), -1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Toxicity scores: accuracy on texts that were not learned from, and odd rows.  All texts are made up for the test."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -55,3 +56,14 @@ def test_margins_equal_the_sum_over_all_pairs():
         value = model.strength[text] / np.sqrt((model.strength[text] ** 2).sum()) if len(text) else []
         pairs = sum(model.factors[text[i]] @ model.factors[text[j]] * value[i] * value[j] for i in range(len(text)) for j in range(i))
         assert np.isclose(margin, 0.3 + sum(model.weight[text] * value) + pairs)
+
+
+def test_fitting_takes_little_memory_on_the_driver(spark):
+    # made-up texts for the test; the model itself has 12.6 MB of numbers
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('some words ', if(id % 3 = 0, 'bad', 'good'), ' w', id % 50) as text")
+    labels = spark.range(200).selectExpr("id as doc_id", "int(id % 3 = 0) as toxic")
+    tracemalloc.start()
+    fit_toxicity(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75e6
