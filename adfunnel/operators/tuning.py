@@ -7,8 +7,12 @@ aggregated pass over the rows, whatever is compared.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from adfunnel.functions import clip_probability
 from adfunnel.operators.beta import target_counts
 from adfunnel.session import materialize
 
+ROWS_AT_ONCE = 500_000  # of a task, and about as many sums in a bucket
+
 
 def smoothed(successes: Column, trials: Column, prior: Column, min_count: Column) -> Column:
     """A category's rate after topping it up to ``min_count`` rows at the prior rate; the prior itself for an unseen one."""
@@ -50,24 +56,63 @@ def min_count_losses(df: DataFrame, keys: Sequence[str], target: str, day: str,
     return losses.withColumn("chosen", best == F.col("min_count"))
 
 
+def pair_counts(rows: DataFrame, candidates: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """(a, b, value_a, value_b, counts) summed per pair of values of the columns at places ``a <= b``.
+
+    A row belongs to a category of every pair, hundreds in all.  So each task sums
+    ``ROWS_AT_ONCE`` rows at a time, pair by pair.  The sums travel as arrays, each
+    with those of one pair whose values fall into the same of several buckets.
+    """
+    columns = ["value_a", "value_b", *counts]
+    buckets = 1 + rows.count() // ROWS_AT_ONCE
+
+    def summed(table: pa.Table) -> pa.Table:
+        found = table.group_by(columns[:2], use_threads=False).aggregate([(c, "sum") for c in counts])
+        return found.select([*columns[:2], *[f"{c}_sum" for c in counts]]).rename_columns(columns).combine_chunks()
+
+    def count(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for a, b in combinations_with_replacement(range(len(candidates)), 2):
+            found = summed(pa.table([table[a], table[b], *[table[c] for c in counts]], columns))
+            first, second = (pc.fill_null(found[c], 0).to_numpy().astype(np.uint64) for c in columns[:2])
+            mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)
+            bucket = (mixed >> np.uint64(33)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            ends = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, c.combine_chunks()) for c in found.take(order).columns]
+            places = [pa.array(np.full(buckets, i, np.int32)) for i in (a, b)]
+            yield pa.RecordBatch.from_arrays([*places, pa.array(np.arange(buckets, dtype=np.int32)), *lists], ["a", "b", "bucket", *columns])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= ROWS_AT_ONCE:
+                yield from count(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            yield from count(pa.Table.from_batches(waiting))
+
+    def merge(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        found = summed(pa.table([pa.chunked_array([part.flatten() for part in blocks[c].chunks]) for c in columns], columns))
+        places = [pa.array(np.full(len(found), i.as_py(), np.int32)) for i in key[:2]]
+        return pa.table([*places, *found.columns], ["a", "b", *columns])
+
+    values = [F.col(c).cast("long").alias(f"_{i}") for i, c in enumerate(candidates)]
+    spread = rows.select(*values, *counts).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = spread.mapInArrow(run, "a int, b int, bucket int, " + ", ".join(f"{c} array<long>" for c in columns))
+    return blocks.groupBy("a", "b", "bucket").applyInArrow(merge, "a int, b int, " + ", ".join(f"{c} long" for c in columns))
+
+
 def cross_losses(df: DataFrame, candidates: Sequence[str], target: str, held_out: Column, min_count: int) -> DataFrame:
     """(col_a, col_b, categories, log_loss, log_loss_a, log_loss_b) for every pair of candidate columns.
 
     Rates are fitted on the rows that aren't held out, and losses are means over
-    the held-out ones.  Every row gives its values of every pair, the single
-    columns being pairs with themselves; they are counted before the shuffle.
+    the held-out ones.  The single columns are pairs with themselves.
     """
-    values = F.array(*[F.col(c).cast("long") for c in candidates])
-    rows = df.select(held_out.alias("held"), F.col(target).cast("long").alias("y"), values.alias("values"))
-    firsts = rows.select("held", "y", "values", F.posexplode("values").alias("a", "value_a"))
-    pairs = firsts.select("held", "y", "a", "value_a", F.posexplode(F.slice("values", F.col("a") + 1, len(candidates))).alias("step", "value_b"))
-
-    def total(value: Column | str, where: Column) -> Column:
-        return F.sum(F.when(where, value).otherwise(0))
-
-    held = F.col("held")
-    counts = pairs.groupBy("a", (F.col("a") + F.col("step")).alias("b"), "value_a", "value_b").agg(
-        total(F.col("y"), ~held).alias("wins"), total(F.lit(1), ~held).alias("seen"), total(F.col("y"), held).alias("y"), total(F.lit(1), held).alias("rows"))
+    y, one = F.col(target).cast("long"), F.lit(1).cast("long")
+    sides = {"wins": (y, ~held_out), "seen": (one, ~held_out), "y": (y, held_out), "rows": (one, held_out)}
+    marked = df.select(*candidates, *[F.when(where, value).otherwise(0).alias(c) for c, (value, where) in sides.items()])
+    counts = pair_counts(marked, candidates, list(sides))
     prior = F.lit(df.where(~held_out).agg(F.avg(target)).first()[0]).cast("double")
     rated = counts.withColumn("q", smoothed(F.col("wins"), F.col("seen"), prior, F.lit(float(min_count))))
     losses = rated.groupBy("a", "b").agg(F.count_if(F.col("seen") > 0).alias("categories"), (F.sum(group_loss(F.col("rows"), F.col("y"), clip_probability("q"))) / F.sum("rows")).alias("log_loss"))

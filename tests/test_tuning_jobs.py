@@ -1,6 +1,7 @@
 """Tuning jobs: losses equal their SQL, and steps are found without a list of them."""
 
 import os
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.config import PRESET
 from adfunnel.jobs import tuning, tuning_sql
+from adfunnel.operators import tuning as tuning_operators
 from adfunnel.operators.steps import find_steps
 
 
@@ -22,6 +24,19 @@ def test_losses_match_sql(spark, data_root, folder):
     assert_same_rows(tuning.cross_candidates(spark, base), con, tuning_sql.CROSS_CANDIDATES_SQL, key=["col_a", "col_b"])
 
 
+def test_pairs_are_counted_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tuning_operators, "ROWS_AT_ONCE", 40)
+    rows = [(i % 3, None if i % 7 == 0 else -(2**62) + i % 5, 2**40 * (i % 4), i % 2) for i in range(700)]
+    df = spark.createDataFrame(rows, "x long, y long, z long, n long")
+    want = Counter()
+    for *values, n in rows:
+        for a in range(3):
+            for b in range(a, 3):
+                want[a, b, values[a], values[b]] += n
+    got = [tuple(r) for r in tuning_operators.pair_counts(df, ["x", "y", "z"], ["n"]).collect()]
+    assert len(got) == len(want) and {r[:4]: r[4] for r in got} == dict(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_preset_steps_are_found(spark, data_root, folder):
     found = {r.measure: r.step for r in tuning.measure_steps(spark, os.path.join(data_root, folder)).collect()}
